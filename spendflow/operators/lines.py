@@ -49,6 +49,7 @@ def expand_items(
     missing_unit: str = "",
     parse_dates: bool = True,
     line_numbers: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Lines of bills that were already selected for loading.
 
@@ -56,7 +57,8 @@ def expand_items(
     null), including the line of unreadable items; ``parse_dates=False``
     keeps the repaired date text instead of a date. ``extract_timestamp`` is
     the row's own when the input has one, else the run time ``at``.
-    ``line_numbers`` adds ``line_no``, the 1-based position of the element.
+    ``line_numbers`` adds ``line_no``, the 1-based position of the element;
+    ``carry`` names input columns to pass through to every line.
     """
     at = at if at is not None else run_time()
     at_col = F.lit(at).cast("timestamp")
@@ -79,6 +81,7 @@ def expand_items(
         extract_ts.alias("extract_timestamp"),
         kind.alias("_kind"),
         F.when(kind == _ITEMS, parsed).otherwise(no_element).alias("_elements"),
+        *carry,
     )
     exploded = staged.select("*", F.posexplode("_elements").alias("_pos", "_item")).drop("_elements")
 
@@ -105,8 +108,9 @@ def expand_items(
         "extract_timestamp",
         at_col.alias("transform_timestamp"),
         (F.col("_pos") + 1).cast("int").alias("line_no"),
+        *carry,
     )
-    return out if line_numbers else out.select(*LINE_COLUMNS)
+    return out.select(*LINE_COLUMNS, *(["line_no"] if line_numbers else []), *carry)
 
 
 def staged_lines(
@@ -115,13 +119,14 @@ def staged_lines(
     missing_unit: str = "",
     parse_dates: bool = True,
     line_numbers: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Lines of extracted rows: placeholder dates dropped, then expanded.
 
     No eligibility or change-time test is repeated; the rows are taken as
     already extracted.
     """
-    return expand_items(drop_placeholder_dates(raw), at, missing_unit, parse_dates, line_numbers)
+    return expand_items(drop_placeholder_dates(raw), at, missing_unit, parse_dates, line_numbers, carry)
 
 
 def bill_lines(
