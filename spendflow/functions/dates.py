@@ -65,13 +65,15 @@ def bill_date(c: Column | str) -> Column:
     29 February 2020 even though 2563 itself is not a leap year.
     """
     c = _to_col(c)
-    day = F.regexp_extract(c, STRICT_DATE_PATTERN, 1)
-    month_text = F.regexp_extract(c, STRICT_DATE_PATTERN, 2)
-    year_text = F.regexp_extract(c, STRICT_DATE_PATTERN, 3)
+    parts = F.split(c, "-", 3)
+    day, month_text, year_text = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     month = F.coalesce(thai_month_number(month_text), month_text.try_cast("int"))
     year = gregorian_year(year_text)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day.try_cast("int"))
-    return F.when(c.rlike(STRICT_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    d = day.try_cast("int")
+    month_ok = c.rlike(STRICT_DATE_PATTERN) & month.between(1, 12) & (d >= 1)
+    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    # Branches of a CASE are evaluated lazily, so make_date only ever sees a valid day.
+    return F.when(month_ok, F.when(d <= last_day, F.make_date(year, month, d)))
 
 
 def repaired_date_text(c: Column | str) -> Column:
