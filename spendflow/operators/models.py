@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    IndexToString,
+    NGram,
+    RegexTokenizer,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +38,12 @@ def category_pipeline() -> Pipeline:
     chars = RegexTokenizer(inputCol="_text", outputCol="_chars", pattern="", minTokenLength=1, toLowercase=False)
     bigrams = NGram(n=2, inputCol="_chars", outputCol="_bi")
     trigrams = NGram(n=3, inputCol="_chars", outputCol="_tri")
-    tf_chars = HashingTF(inputCol="_chars", outputCol="_tf1", numFeatures=FEATURE_BUCKETS)
-    tf_bi = HashingTF(inputCol="_bi", outputCol="_tf2", numFeatures=FEATURE_BUCKETS)
-    tf_tri = HashingTF(inputCol="_tri", outputCol="_tf3", numFeatures=FEATURE_BUCKETS)
-    assemble = VectorAssembler(inputCols=["_tf1", "_tf2", "_tf3"], outputCol="_tf")
+    grams = SQLTransformer(statement="SELECT *, concat(_chars, _bi, _tri) AS _grams FROM __THIS__")
+    tf = HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=FEATURE_BUCKETS)
     idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
     label = StringIndexer(inputCol="type", outputCol="_label", stringOrderType="alphabetAsc")
     bayes = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction", smoothing=0.5)
-    return Pipeline(stages=[chars, bigrams, trigrams, tf_chars, tf_bi, tf_tri, assemble, idf, label, bayes])
+    return Pipeline(stages=[chars, bigrams, trigrams, grams, tf, idf, label, bayes])
 
 
 def train_category_model(labelled: DataFrame):

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendflow.operators.incremental import extract_changed, mark_value
 from spendflow.operators.lines import run_time, staged_lines
@@ -245,7 +246,7 @@ def monthly_backfill(spark: SparkSession, bills: DataFrame, warehouse: Warehouse
     extract_changed(bills, mark, at).withColumn("month", F.date_format("updated_at", "yyyyMM")).write.partitionBy(
         "month"
     ).parquet(staged)
-    pending = spark.read.parquet(staged)
+    pending = spark.read.schema(StructType(RAW_SCHEMA.fields + [StructField("month", StringType())])).parquet(staged)
     span = pending.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
     if span["lo"] is None:
         return read_table(spark, warehouse.items, LINE_SCHEMA)
