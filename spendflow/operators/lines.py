@@ -39,23 +39,6 @@ def stamp(df: DataFrame, name: str, at: datetime | None = None) -> DataFrame:
     return df.withColumn(name, value)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer partitions than cores.
-
-    Parsing the item JSON is the CPU-heavy step. A large table arrives in
-    thousands of file splits and is left alone; a table stored as a handful of
-    files would otherwise parse in a handful of tasks, so its rows are
-    hash-distributed by bill id first. Streaming inputs are never touched.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, "id")
-
-
 def _case(kind: Column, items: Column, empty: Column, unreadable: Column) -> Column:
     return F.when(kind == _ITEMS, items).when(kind == _EMPTY, empty).otherwise(unreadable)
 
@@ -79,7 +62,6 @@ def expand_items(
     """
     at = at if at is not None else run_time()
     at_col = F.lit(at).cast("timestamp")
-    bills = spread_small_input(bills)
     cols = set(bills.columns)
     issuer = F.col("issuer") if "issuer" in cols else F.lit(None).cast("string")
     extract_ts = F.col("extract_timestamp") if "extract_timestamp" in cols else at_col

@@ -28,11 +28,31 @@ def table_path(data_root: str, name: str) -> str:
     return f"{data_root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry the item JSON, the CPU-heavy part of every job.
+SPREAD_TABLES = ("bills", "bill_archive")
+
+
 def read_input(spark: SparkSession, data_root: str, name: str) -> DataFrame:
     """Read one of the named input tables with its declared schema."""
     df = spark.read.parquet(table_path(data_root, name))
     schema = TABLE_SCHEMAS.get(name)
-    return conform(df, schema) if schema is not None else df
+    df = conform(df, schema) if schema is not None else df
+    return spread_small_input(df) if name in SPREAD_TABLES else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files yield fewer splits than cores.
+
+    A large table arrives in thousands of file splits and is left alone; a
+    table stored as a handful of files would otherwise parse its item JSON in
+    a handful of tasks, so its rows are hash-distributed by id first. Only the
+    scan is inspected (a file listing, no job), and Catalyst still pushes
+    filters and column pruning below the repartition into the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "id")
 
 
 def read_bills(spark: SparkSession, data_root: str) -> DataFrame:
