@@ -38,7 +38,7 @@ def parse_items(c: Column | str) -> Column:
 
 def items_readable(parsed: Column) -> Column:
     """True when the parsed list can be expanded: not NULL and every element an object."""
-    return parsed.isNotNull() & ~F.exists(parsed, lambda x: x.isNull())
+    return parsed.isNotNull() & (F.size(F.array_compact(parsed)) == F.size(parsed))
 
 
 def json_number(c: Column | str) -> Column:

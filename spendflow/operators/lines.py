@@ -82,8 +82,9 @@ def expand_items(
         _UNREADABLE
     )
     no_element = F.array(F.lit(None).cast(ITEMS_JSON_SCHEMA.elementType))
-    staged = parsed_once.select(
-        "*", kind.alias("_kind"), F.when(kind == _ITEMS, parsed).otherwise(no_element).alias("_elements")
+    kinded = parsed_once.withColumn("_kind", kind)
+    staged = kinded.withColumn(
+        "_elements", F.when(F.col("_kind") == _ITEMS, parsed).otherwise(no_element)
     ).drop("_parsed")
     exploded = staged.select("*", F.posexplode("_elements").alias("_pos", "_item")).drop("_elements")
 
