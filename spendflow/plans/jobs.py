@@ -281,3 +281,22 @@ def write_lines_by_month(lines: DataFrame, path: str) -> str:
 def read_lines_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Read a month-partitioned line folder back, with ``month`` as a date column."""
     return conform(spark.read.parquet(path), MONTH_LINE_SCHEMA)
+
+
+def quarantine_run(
+    spark: SparkSession, bills: DataFrame, quarantine_table: str, stage_path: str, at: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Set aside eligible bills that cannot load cleanly and stage the lines of the rest.
+
+    Failing bills are appended, with the first reason each fails, to the
+    quarantine table as one load; passing bills go on to line expansion.
+    Returns (quarantined rows, staged lines).
+    """
+    from spendflow.operators.profiles import split_quarantine
+    from spendflow.schemas import QUARANTINE_SCHEMA
+
+    at = at or run_time()
+    bad, good = split_quarantine(bills)
+    append_load(spark, bad, quarantine_table, new_run_id(at), QUARANTINE_SCHEMA)
+    lines = _stage_lines(spark, good.where(F.col("updated_at").isNotNull()), stage_path, at)
+    return read_table(spark, quarantine_table, QUARANTINE_SCHEMA), lines

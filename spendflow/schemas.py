@@ -75,6 +75,9 @@ LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 # Lines in a lake folder partitioned by receipt month.
 MONTH_LINE_SCHEMA = StructType(LINE_SCHEMA.fields + [StructField("month", DateType())])
 
+# Bills set aside because they cannot load cleanly, with the first failing check.
+QUARANTINE_SCHEMA = StructType([StructField("id", LongType()), StructField("reason", StringType())])
+
 # The second job keeps the receipt day as repaired text rather than a date.
 TEXT_DATE_LINE_SCHEMA = StructType(
     [StructField("date", StringType()) if f.name == "date" else f for f in LINE_SCHEMA.fields]

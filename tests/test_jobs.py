@@ -69,3 +69,15 @@ def test_monthly_backfill_loads_every_line_once(spark, scratch):
     assert items.count() == 18
     assert loaded_ids(spark, wh.items) == ["month-202109", "month-202110", "month-202111"]
     assert jobs.monthly_backfill(spark, bills_frame(spark, moved), wh, scratch).count() == 18
+
+
+def test_quarantine_sets_aside_failing_bills(spark, scratch):
+    bad, lines = jobs.quarantine_run(spark, bills_frame(spark), f"{scratch}/quarantine", f"{scratch}/stage")
+    reasons = {r.id: r.reason for r in bad.collect()}
+    assert reasons[8] == reasons[9] == reasons[10] == "placeholder_date"
+    assert reasons[7] == reasons[18] == "bad_date"
+    assert reasons[13] == reasons[20] == reasons[21] == "bad_items"
+    assert reasons[6] == "no_store"
+    assert reasons[11] == reasons[12] == "no_issuer"
+    assert 15 not in reasons and 1 not in reasons
+    assert {r.bill_id for r in lines.collect()}.isdisjoint(reasons)
