@@ -34,6 +34,10 @@ from spendflow.llm.components import components
 from spendflow.llm.hashing import mixed, shingles, text_bytes, word_hashes
 
 BLOCK = 2000  # documents in a block of a cluster
+BROADCAST_IDS = 1_000_000  # ids sent to every task at most, 16 MB; more are joined by a shuffle
+# Shingle hashes are shortened to 48 bits before they are stored and shuffled. Sets of
+# a thousand shingles then hold a false match once in a billion pairs.
+SHORT = np.uint64(16)
 
 
 def least_overlap(n: int) -> int:
@@ -51,7 +55,7 @@ def _fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(n)
             first.append(int(s.sum(dtype=np.uint64).astype(np.int64)))
             second.append(int(mixed(s).sum(dtype=np.uint64).astype(np.int64)))
-            fronts.append(s[: n - least_overlap(n) + 1 + n // 20].view(np.int64))
+            fronts.append((s[: n - least_overlap(n) + 1 + n // 20] >> SHORT).view(np.int64))
         offsets = np.cumsum([0, *map(len, fronts)]).astype(np.int32)
         front = pa.ListArray.from_arrays(offsets, np.concatenate([*fronts, np.zeros(0, dtype=np.int64)]))
         columns = [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), front]
@@ -60,7 +64,7 @@ def _fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        sets = [np.unique(shingles(word_hashes(t))).view(np.int64) for t in text_bytes(b.column("text"))]
+        sets = [np.unique(shingles(word_hashes(t)) >> SHORT).view(np.int64) for t in text_bytes(b.column("text"))]
         offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
         tokens = pa.ListArray.from_arrays(offsets, np.concatenate([*sets, np.zeros(0, dtype=np.int64)]))
         yield pa.RecordBatch.from_arrays([b.column("doc_id"), tokens], ["doc_id", "tokens"])
@@ -124,11 +128,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = real.groupBy("k1", "k2", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = real.select("doc_id", "k1", "k2", "n_shingles").join(firsts, ["k1", "k2", "n_shingles"]).select("doc_id", "first")
 
-    tokens = real.select("doc_id", "n_shingles", F.explode("front").alias("token"))
+    tokens = real.select("doc_id", F.explode("front").alias("token"))
     common = tokens.groupBy("token").count().where("count > 1").select("token")
-    enough = F.count("*") >= 1 + F.floor(F.first("n_shingles") / 25)
-    shared = tokens.join(common, "token").groupBy("doc_id").agg(enough.alias("enough")).where("enough").select("doc_id")
-    left = shared.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    shared = tokens.join(common, "token").groupBy("doc_id").count()
+    one_each = firsts.select(F.col("first").alias("doc_id"), "n_shingles")
+    left = staged(shared.join(one_each, "doc_id").where("count >= 1 + floor(n_shingles / 25)").select("doc_id").distinct(), "shingle-sharers")
+    left = F.broadcast(left) if left.count() <= BROADCAST_IDS else left
     sets = staged(docs.select("doc_id", "text").join(left, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, tokens array<long>"), "shingle-sets")
 
     rows = sets.select("doc_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
