@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spendflow.schemas import CATEGORY_OF_LABEL, ITEMS_JSON_SCHEMA
 
 # A number as JSON writes it, also accepted inside a string with outer spaces.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _category_map() -> Column:
@@ -33,7 +34,7 @@ def parse_items(c: Column | str) -> Column:
     JSON literal ``null`` and arrays holding a number or string give NULL;
     arrays holding a JSON ``null`` keep it as a NULL element.
     """
-    return F.from_json(_to_col(c), ITEMS_JSON_SCHEMA)
+    return F.from_json(_to_col(c), ITEMS_JSON_SCHEMA, STRICT)
 
 
 def items_readable(parsed: Column) -> Column:
@@ -45,10 +46,12 @@ def json_number(c: Column | str) -> Column:
     """The field as a double when it holds a number, else NULL.
 
     Accepts JSON numbers and strings holding one, ignoring outer spaces;
-    rejects empty strings, thousands separators, ``NaN`` and other text.
+    rejects empty strings, thousands separators, ``NaN``, other text and
+    numbers too large for a double.
     """
     t = F.trim(_to_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def category_of(label: Column | str) -> Column:

@@ -111,14 +111,31 @@ def _run_once(
         lines = _stage_lines(spark, raw, stage_lines_path, at)
     newest = lines.agg(F.max("updated_at").alias("m")).first()["m"]
     if newest is not None:
-        append_load(spark, lines, warehouse.items, run_id, LINE_SCHEMA)
-        if run_id not in loaded_ids(spark, warehouse.daily):
+        missing = run_id not in loaded_ids(spark, warehouse.daily)
+        if missing:
             write_stage(daily_outcome(lines, at), stage_daily_path)
+        append_load(spark, lines, warehouse.items, run_id, LINE_SCHEMA)
+        if missing:
             append_load(spark, read_stage(spark, stage_daily_path), warehouse.daily, run_id, DAILY_SCHEMA)
     new_mark = mark if newest is None or (mark is not None and _utc(mark) >= _utc(newest)) else newest
     return lines, RunResult(run_id, raw_path, stage_lines_path, stage_daily_path), new_mark
 
 
+def finish_stopped_runs(spark: SparkSession, warehouse: Warehouse, lake: str) -> None:
+    """Append the staged daily rows of runs that stopped after their lines were appended.
+
+    Daily rows are staged before either append, so they are complete whenever
+    the run's lines are in the item table.
+    """
+    waiting = set(loaded_ids(spark, warehouse.items)) - set(loaded_ids(spark, warehouse.daily))
+    stage = f"{lake.rstrip('/')}/stage/daily"
+    for name in fs.list_names(spark, stage):
+        run_id = name.removeprefix("run_id=").partition("-retry-")[0]
+        if run_id in waiting and fs.exists(spark, f"{stage}/{name}/_SUCCESS"):
+            append_load(spark, read_stage(spark, f"{stage}/{name}"), warehouse.daily, run_id, DAILY_SCHEMA)
+            waiting.discard(run_id)
+
+
 def _utc(t: datetime) -> datetime:
     return t.replace(tzinfo=timezone.utc) if t.tzinfo is None else t
 
@@ -141,6 +158,7 @@ def warehouse_run(
     """
     at = at or run_time()
     run_id = run_id or new_run_id(at)
+    finish_stopped_runs(spark, warehouse, lake)
     mark = read_mark(spark, warehouse.items)
     lines, result, _ = _run_once(spark, bills, warehouse, lake.rstrip("/"), at, run_id, mark)
     return lines, result
@@ -240,6 +258,7 @@ def monthly_backfill(spark: SparkSession, bills: DataFrame, warehouse: Warehouse
     resumes with the first unfinished one. Returns the item table at the end.
     """
     lake = lake.rstrip("/")
+    finish_stopped_runs(spark, warehouse, lake)
     mark = read_mark(spark, warehouse.items)
     at = run_time()
     staged = f"{lake}/stage/backfill_source/{new_run_id(at)}"

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.items import category_of, items_readable, parse_items
 from spendflow.operators import filters, incremental, lines, models, outcome, profiles, reports, warehouse
-from spendflow.schemas import BILL_COLUMNS
-from spendflow.sources.tables import read_archive, read_bills, read_outcome_daily, read_record_items
+from spendflow.schemas import BILL_COLUMNS, LINE_SCHEMA
+from spendflow.sources.lake import read_table
+from spendflow.sources.tables import read_archive, read_bills, read_outcome_daily, read_record_items, table_path
 
 # Default mark of the changed-bills report.
 DEFAULT_CHANGE_MARK = datetime(2022, 6, 1, tzinfo=timezone.utc)
@@ -62,7 +63,7 @@ def repair_date_text(spark: SparkSession, data_root: str) -> DataFrame:
 
 def high_watermark(spark: SparkSession, data_root: str) -> DataFrame:
     """The newest change already loaded into the warehouse item table."""
-    return incremental.high_watermark(read_record_items(spark, data_root))
+    return incremental.high_watermark(read_table(spark, table_path(data_root, "record_items"), LINE_SCHEMA))
 
 
 def category_of_labels(spark: SparkSession, data_root: str) -> DataFrame:

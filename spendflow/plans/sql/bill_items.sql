@@ -43,9 +43,9 @@ elements AS (
 ),
 numbers AS (
     SELECT *,
-        CASE WHEN regexp_full_match(trim(elem->>'amount'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'amount') AS DOUBLE) END AS n_amount,
-        CASE WHEN regexp_full_match(trim(elem->>'price'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'price') AS DOUBLE) END AS n_price,
-        CASE WHEN regexp_full_match(trim(elem->>'total'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'total') AS DOUBLE) END AS n_total
+        CASE WHEN regexp_full_match(trim(elem->>'amount'), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'amount') AS DOUBLE) END AS n_amount,
+        CASE WHEN regexp_full_match(trim(elem->>'price'), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'price') AS DOUBLE) END AS n_price,
+        CASE WHEN regexp_full_match(trim(elem->>'total'), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'total') AS DOUBLE) END AS n_total
     FROM elements
 ),
 all_lines AS (

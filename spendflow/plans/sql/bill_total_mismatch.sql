@@ -16,8 +16,8 @@ elements AS (
 ),
 totals AS (
     SELECT id, sum(coalesce(
-        CASE WHEN regexp_full_match(trim(elem->>'total'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'total') AS DOUBLE) END,
-        CASE WHEN regexp_full_match(trim(elem->>'price'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'price') AS DOUBLE) END,
+        CASE WHEN regexp_full_match(trim(elem->>'total'), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'total') AS DOUBLE) END,
+        CASE WHEN regexp_full_match(trim(elem->>'price'), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(trim(elem->>'price') AS DOUBLE) END,
         0.0)) AS lines_total
     FROM elements GROUP BY id
 )

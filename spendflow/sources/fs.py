@@ -32,7 +32,7 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename ``src`` to ``dst``; False when the target already exists or the rename failed."""
+    """Rename ``src`` to ``dst``; False when the target already exists, an error when the rename fails."""
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)
     if fs.exists(d):
@@ -40,7 +40,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
+    return True
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

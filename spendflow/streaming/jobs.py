@@ -11,6 +11,8 @@ publishes a complete new version atomically and readers take the newest.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,11 +48,17 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
     return query
 
 
-def _batch_load(table: str, schema: StructType):
-    """A batch handler appending each micro-batch to ``table`` as load ``batch-<id>``, once."""
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream's checkpoint keeps across restarts; another checkpoint is another stream."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _batch_load(table: str, schema: StructType, checkpoint: str):
+    """A batch handler appending each micro-batch of a stream to ``table`` as a load of its own, once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_load(batch.sparkSession, batch, table, f"batch-{batch_id:08d}", schema)
+        stream = stream_id(batch.sparkSession, checkpoint)
+        append_load(batch.sparkSession, batch, table, f"{stream}-batch-{batch_id:08d}", schema)
 
     return handle
 
@@ -58,7 +66,7 @@ def _batch_load(table: str, schema: StructType):
 def stream_bill_items(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
     """Bill lines produced continuously as bills land; the same rows as the batch job."""
     lines = bill_lines(read_landing(spark, landing))
-    _run(lines.select(*[f.name for f in LINE_SCHEMA.fields]), _batch_load(table, LINE_SCHEMA), checkpoint)
+    _run(lines.select(*[f.name for f in LINE_SCHEMA.fields]), _batch_load(table, LINE_SCHEMA, checkpoint), checkpoint)
     return read_table(spark, table, LINE_SCHEMA)
 
 
@@ -68,7 +76,7 @@ def stream_raw_archive(spark: SparkSession, landing: str, table: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("extract_timestamp", F.lit(run_time()).cast("timestamp"))
-        append_load(batch.sparkSession, stamped.select(*RAW_COLUMNS), table, f"batch-{batch_id:08d}", RAW_SCHEMA)
+        append_load(batch.sparkSession, stamped.select(*RAW_COLUMNS), table, f"{stream_id(batch.sparkSession, checkpoint)}-batch-{batch_id:08d}", RAW_SCHEMA)
 
     picked = read_landing(spark, landing).where(eligible_condition() & F.col("updated_at").isNotNull())
     _run(picked, handle, checkpoint)
@@ -87,11 +95,16 @@ def read_versioned(spark: SparkSession, table: str, schema: StructType) -> DataF
     return read_table(spark, path, schema) if path else spark.createDataFrame([], schema)
 
 
-def _publish_version(spark: SparkSession, df: DataFrame, table: str, batch_id: int, schema: StructType) -> None:
-    """Write a complete new version for a batch and publish it atomically; replays are no-ops."""
-    name = f"{VERSION_PREFIX}{batch_id:08d}"
-    if fs.exists(spark, f"{table.rstrip('/')}/{name}"):
+def _publish_version(spark: SparkSession, df: DataFrame, table: str, batch: str, schema: StructType) -> None:
+    """Write a complete new version for a batch and publish it atomically; replays are no-ops.
+
+    ``batch`` names the stream and its batch, so other streams into the table are never taken for replays.
+    """
+    versions = [n for n in fs.list_names(spark, table) if n.startswith(VERSION_PREFIX)]
+    if any(n.endswith(f"-{batch}") for n in versions):
         return
+    newest = int(versions[-1].removeprefix(VERSION_PREFIX).split("-")[0]) if versions else 0
+    name = f"{VERSION_PREFIX}{newest + 1:08d}-{batch}"
     staging = f"{table.rstrip('/')}/_staging/{name}-{run_time().strftime('%H%M%S%f')}"
     df.select(*[f.name for f in schema.fields]).write.parquet(staging)
     fs.rename(spark, staging, f"{table.rstrip('/')}/{name}")
@@ -112,7 +125,7 @@ def stream_daily_outcome(spark: SparkSession, landing: str, table: str, checkpoi
         changed = batch.select(*daily_columns).withColumn("process_timestamp", F.lit(run_time()).cast("timestamp"))
         current = read_versioned(s, table, _daily_schema())
         kept = current.join(changed.select("store_id", "date"), ["store_id", "date"], "left_anti")
-        _publish_version(s, kept.unionByName(changed), table, batch_id, _daily_schema())
+        _publish_version(s, kept.unionByName(changed), table, f"{stream_id(s, checkpoint)}-{batch_id}", _daily_schema())
 
     _run(sums, handle, checkpoint, output_mode="update")
     return read_versioned(spark, table, _daily_schema())
@@ -142,7 +155,7 @@ def stream_item_upsert(spark: SparkSession, landing: str, table: str, checkpoint
         lines = staged_lines(versions.select(*ARCHIVE_COLUMNS))
         current = read_versioned(s, table, LINE_SCHEMA)
         kept = current.join(versions.select(F.col("id").alias("bill_id")), "bill_id", "left_anti")
-        _publish_version(s, kept.unionByName(lines.select(*kept.columns)), table, batch_id, LINE_SCHEMA)
+        _publish_version(s, kept.unionByName(lines.select(*kept.columns)), table, f"{stream_id(s, checkpoint)}-{batch_id}", LINE_SCHEMA)
 
     _run(newest, handle, checkpoint, output_mode="update")
     return read_versioned(spark, table, LINE_SCHEMA)
@@ -164,7 +177,7 @@ def stream_late_bills(spark: SparkSession, landing: str, side_table: str, on_tim
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         batch = batch.where(F.col("bill_date").isNotNull())
-        load = f"batch-{batch_id:08d}"
+        load = f"{stream_id(s, checkpoint)}-batch-{batch_id:08d}"
         append_load(s, batch.where(late).select("id", "store_id", "bill_date", "updated_at"), side_table, load, side_schema)
         on_time = bill_lines(batch.where(~late).drop("bill_date"))
         append_load(s, on_time, on_time_table, load, LINE_SCHEMA)
@@ -201,7 +214,7 @@ def stream_hourly_changes(spark: SparkSession, landing: str, table: str, checkpo
     )
     bills = read_landing(spark, landing).where(F.col("updated_at").isNotNull())
     counted = _hourly(bills.withWatermark("updated_at", f"{delay_hours} hours"))
-    query = _run(counted, _batch_load(table, schema), checkpoint)
+    query = _run(counted, _batch_load(table, schema, checkpoint), checkpoint)
     closed = read_table(spark, table, schema)
     watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
     if watermark is None:
