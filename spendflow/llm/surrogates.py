@@ -29,8 +29,6 @@ KINDS = {
 }
 # Values start where no word or number is under way.
 ENTITY = r"(?<![\p{L}0-9_.%+-])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
-# Every value holds a digit, one of @ and =, or a title; other texts are not searched.
-HINT = rf"[0-9@=]|{FEMALE}|{MALE}"
 SYLLABLES = {"latin": ["ba", "do", "fe", "ga", "ki", "lo", "ma", "ne", "pi", "ro", "sa", "tu", "ve", "wi", "yo", "za"],
              "cyrillic": ["ба", "до", "фе", "га", "ки", "ло", "ма", "не", "пи", "ро", "са", "ту", "ве", "ви", "ко", "за"]}
 
@@ -114,12 +112,24 @@ def assign(values: DataFrame, key: str) -> DataFrame:
         drawn = staged(judged.where("NOT again").select("value", "attempt", "surrogate").unionByName(more), "surrogates")
 
 
+def holds_personal_data(text: Column) -> Column:
+    """True for texts with a value to replace; false for null texts.
+
+    Every value holds a digit, one of @ and =, or a title. Plain searches for these
+    come first, since the full pattern takes many times as long.
+    """
+    hint = text.rlike("[0-9@=]")
+    for title in f"{FEMALE}|{MALE}".split("|"):
+        hint = hint | text.contains(title)
+    return F.coalesce(hint & text.rlike(ENTITY), F.lit(False))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``; rows without personal data are passed on unread by any shuffle.
 
     Null texts stay null. ``n_chars``, if there is one, is counted anew where a text changed.
     """
-    has = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
+    has = holds_personal_data(F.col("text"))
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     mentions = staged(docs.where(has).select("doc_id", F.explode(F.array_distinct(found)).alias("value")).distinct(), "mentions")
     names = assign(mentions.select("value").distinct(), key)
