@@ -11,6 +11,7 @@ from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from spendflow.schemas import CATEGORY_OF_LABEL, ITEMS_JSON_SCHEMA
 
@@ -33,8 +34,20 @@ def parse_items(c: Column | str) -> Column:
     A single JSON object parses as a one-element array. Malformed text, the
     JSON literal ``null`` and arrays holding a number or string give NULL;
     arrays holding a JSON ``null`` keep it as a NULL element.
+
+    The parser stops at the end of the first value, so the text is read as the
+    first of two elements of a list: text after the value then breaks the list
+    or changes its length.
     """
-    return F.from_json(_to_col(c), ITEMS_JSON_SCHEMA, STRICT)
+    text = F.trim(_to_col(c), F.lit(" \t\n\r"))
+
+    def first_of_two(schema: ArrayType, last: str) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit(f",{last}]")), schema, STRICT)
+
+    lists, objects = first_of_two(ArrayType(ITEMS_JSON_SCHEMA), "[]"), first_of_two(ITEMS_JSON_SCHEMA, "{}")
+    return F.when(text.startswith("["), F.when(F.size(lists) == 2, F.get(lists, F.lit(0)))).when(
+        text.startswith("{") & (F.size(objects) == 2), F.slice(objects, 1, 1)
+    )
 
 
 def items_readable(parsed: Column) -> Column:

@@ -42,23 +42,3 @@ def daily_outcome(lines: DataFrame, at: datetime | None = None) -> DataFrame:
     at = at if at is not None else run_time()
     pivoted = row_total(pivot_spend(spend_lines(lines)))
     return pivoted.withColumn("process_timestamp", F.lit(at).cast("timestamp")).select(*DAILY_COLUMNS)
-
-
-def compact_daily(daily: DataFrame) -> DataFrame:
-    """Collapse partial daily rows from several loads into one row per store-day.
-
-    Exact repeats (a load done twice) count once; the spend columns and total
-    are summed and ``process_timestamp`` is the latest load.
-    """
-    sums = [F.sum(c).alias(c) for c in OUTCOME_COLUMNS + ["total"]]
-    return (
-        daily.dropDuplicates()
-        .groupBy("store_id", "date")
-        .agg(*sums, F.max("process_timestamp").alias("process_timestamp"))
-        .select(*DAILY_COLUMNS)
-    )
-
-
-def outcome_from_lines(lines: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Rebuild daily spend from warehouse lines, counting exact repeated rows once."""
-    return daily_outcome(lines.dropDuplicates(), at)

@@ -28,7 +28,8 @@ from spendflow.schemas import (
 )
 from spendflow.sources import fs
 from spendflow.sources.catalog import append_table
-from spendflow.sources.lake import append_load, load_path, loaded_ids, read_stage, read_table, write_stage
+from spendflow.operators.warehouse import latest_bill_versions, retract_deleted, upsert_lines
+from spendflow.sources.lake import append_load, change_table, load_path, loaded_ids, read_stage, read_table, write_stage
 from spendflow.sources.tables import new_run_id
 
 
@@ -254,8 +255,10 @@ def monthly_backfill(spark: SparkSession, bills: DataFrame, warehouse: Warehouse
     partitioned by month of change, and each run reads only the partitions
     from its mark's month to its own. The mark is carried from run to run
     (the newest change each run loaded) instead of rescanning the item table.
-    Run ids are the months, so a restarted backfill skips finished months and
-    resumes with the first unfinished one. Returns the item table at the end.
+    A restarted backfill completes the run that was stopped and goes on after
+    the mark it left. Every run has an id of its own, so changes made later in
+    a month that was loaded before are loaded too. Returns the item table at
+    the end.
     """
     lake = lake.rstrip("/")
     finish_stopped_runs(spark, warehouse, lake)
@@ -269,15 +272,9 @@ def monthly_backfill(spark: SparkSession, bills: DataFrame, warehouse: Warehouse
     span = pending.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
     if span["lo"] is None:
         return read_table(spark, warehouse.items, LINE_SCHEMA)
-    finished = set(loaded_ids(spark, warehouse.daily))
     for start in month_starts(_utc(span["lo"]), _utc(span["hi"])):
-        run_id = start.strftime("month-%Y%m")
+        run_id = f"{start.strftime('month-%Y%m')}-{new_run_id()}"
         end = next_month(start)
-        if run_id in finished:
-            done = read_table(spark, load_path(warehouse.items, run_id), LINE_SCHEMA)
-            newest = done.agg(F.max("updated_at")).first()[0]
-            mark = newest if newest is not None and (mark is None or _utc(newest) > _utc(mark)) else mark
-            continue
         first_month = (_utc(mark) if mark is not None else start).strftime("%Y%m")
         source = pending.where(
             (F.col("month") >= first_month) & (F.col("month") <= start.strftime("%Y%m"))
@@ -287,6 +284,22 @@ def monthly_backfill(spark: SparkSession, bills: DataFrame, warehouse: Warehouse
     return read_table(spark, warehouse.items, LINE_SCHEMA)
 
 
+def upsert_bill_items(spark: SparkSession, archive: DataFrame, items_table: str, lake: str) -> DataFrame:
+    """Replace each archived bill's lines by those of its newest version, in one atomic change.
+
+    The new lines are staged first, since both their bill ids and their rows
+    are needed. Returns the item table after the change.
+    """
+    at = run_time()
+    source = _stage_lines(spark, latest_bill_versions(archive), f"{lake.rstrip('/')}/stage/upsert/{new_run_id(at)}", at)
+    return change_table(spark, items_table, LINE_SCHEMA, lambda items: upsert_lines(items, source))
+
+
+def retract_deleted_bills(spark: SparkSession, bills: DataFrame, items_table: str) -> DataFrame:
+    """Remove the lines of soft-deleted bills in one atomic change; the item table after it."""
+    return change_table(spark, items_table, LINE_SCHEMA, lambda items: retract_deleted(items, bills))
+
+
 def write_lines_by_month(lines: DataFrame, path: str) -> str:
     """Write lines partitioned by receipt month (NULL dates in a partition of their own).
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from spendflow.plans import jobs
 from spendflow.schemas import LINE_SCHEMA
 from spendflow.sources.catalog import read_catalog_table
-from spendflow.sources.lake import read_table
 from spendflow.sources.tables import new_workspace, read_archive, read_bills, table_path
 from spendflow.operators.lines import bill_lines, staged_lines
 
@@ -66,6 +65,8 @@ def write_items_by_month(spark: SparkSession, data_root: str) -> DataFrame:
     return jobs.read_lines_by_month(spark, path)
 
 
-def warehouse_table(spark: SparkSession, path: str) -> DataFrame:
-    """An append-only warehouse item table, base rows and loads."""
-    return read_table(spark, path, LINE_SCHEMA)
+def quarantine_bills(spark: SparkSession, data_root: str) -> DataFrame:
+    """Write bills that cannot load cleanly to a quarantine table and stage the lines of the rest."""
+    work = new_workspace(spark, "quarantine_bills")
+    bad, _ = jobs.quarantine_run(spark, read_bills(spark, data_root), f"{work}/quarantine", f"{work}/stage/lines")
+    return bad

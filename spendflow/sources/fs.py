@@ -51,13 +51,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing nothing: fails if the file exists."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

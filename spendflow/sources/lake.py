@@ -9,11 +9,16 @@ staging folder and then renamed into place, so a load is visible all at once
 or not at all, and the set of ``load-*`` folders is the table's log of loads.
 Tables are read with ``recursiveFileLookup`` so base files and loads read as
 one table with the declared schema.
+
+A change to rows already in a table publishes a ``snapshot-<n>`` folder the same
+way. It holds all rows after the change and lists the loads these include;
+readers take the newest snapshot and the loads published since.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +28,8 @@ from spendflow.sources import fs
 
 LOAD_PREFIX = "load-"
 STAGING_DIR = "_staging"
+SNAPSHOT_PREFIX = "snapshot-"
+INCLUDED_DIR = "_loads"
 
 
 def write_stage(df: DataFrame, path: str) -> str:
@@ -53,10 +60,42 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     """
     if not fs.exists(spark, table):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table)
+    paths, snapshots = [table], _snapshots(spark, table)
+    if snapshots:
+        newest = f"{table.rstrip('/')}/{snapshots[-1]}"
+        included = set(fs.list_names(spark, f"{newest}/{INCLUDED_DIR}"))
+        paths = [newest, *[load_path(table, i) for i in loaded_ids(spark, table) if i not in included]]
+    df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
     return conform(df, schema)
 
 
+def _snapshots(spark: SparkSession, table: str) -> list[str]:
+    return [n for n in fs.list_names(spark, table) if n.startswith(SNAPSHOT_PREFIX)]
+
+
+def change_table(
+    spark: SparkSession, table: str, schema: StructType, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace a table's rows by ``change`` of them, all at once; returns the table after it.
+
+    Loads published while the change is worked out stay in the table as they
+    are. Of two changes made at the same time the later one fails.
+    """
+    number = len(_snapshots(spark, table)) + 1
+    loads, rows = None, None
+    while loads != loaded_ids(spark, table):  # a load came in while the files were listed
+        loads = loaded_ids(spark, table)
+        rows = read_table(spark, table, schema)
+    name = f"{SNAPSHOT_PREFIX}{number:08d}"
+    staging = f"{table.rstrip('/')}/{STAGING_DIR}/{name}-{uuid.uuid4().hex[:8]}"
+    conform(change(rows), schema).write.mode("errorifexists").parquet(staging)
+    for load_id in loads:
+        fs.mkdirs(spark, f"{staging}/{INCLUDED_DIR}/{load_id}")
+    if not publish(spark, staging, f"{table.rstrip('/')}/{name}"):
+        raise RuntimeError(f"{table} was changed by another job at the same time")
+    return read_table(spark, table, schema)
+
+
 def create_table(spark: SparkSession, df: DataFrame, table: str, schema: StructType) -> str:
     """Create a table folder holding ``df`` as its base rows; fails if it exists."""
     conform(df, schema).write.mode("errorifexists").parquet(table)

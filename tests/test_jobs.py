@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture_bills import ROWS, bills_frame
@@ -67,8 +68,44 @@ def test_monthly_backfill_loads_every_line_once(spark, scratch):
     moved = [r[:15] + (datetime(2021, 9 + (r[0] % 3), 1 + r[0], tzinfo=timezone.utc),) + r[16:] for r in ROWS]
     items = jobs.monthly_backfill(spark, bills_frame(spark, moved), wh, scratch)
     assert items.count() == 18
-    assert loaded_ids(spark, wh.items) == ["month-202109", "month-202110", "month-202111"]
+    assert [i[:12] for i in loaded_ids(spark, wh.items)] == ["month-202109", "month-202110", "month-202111"]
     assert jobs.monthly_backfill(spark, bills_frame(spark, moved), wh, scratch).count() == 18
+    late = ROWS[0][:15] + (datetime(2021, 11, 30, tzinfo=timezone.utc),) + ROWS[0][16:]
+    assert jobs.monthly_backfill(spark, bills_frame(spark, [*moved, late]), wh, scratch).count() == 20
+
+
+def test_stopped_backfill_completes_both_tables(spark, scratch, monkeypatch):
+    wh = jobs.Warehouse(f"{scratch}/items", f"{scratch}/daily")
+    moved = [r[:15] + (datetime(2021, 9 + (r[0] % 3), 1 + r[0], tzinfo=timezone.utc),) + r[16:] for r in ROWS]
+    append, calls = jobs.append_load, []
+
+    def stops_before_fourth(*args):
+        calls.append(args)
+        if len(calls) == 4:  # the second month's daily rows
+            raise InterruptedError
+        return append(*args)
+
+    monkeypatch.setattr(jobs, "append_load", stops_before_fourth)
+    with pytest.raises(InterruptedError):
+        jobs.monthly_backfill(spark, bills_frame(spark, moved), wh, scratch)
+    assert jobs.monthly_backfill(spark, bills_frame(spark, moved), wh, scratch).count() == 18
+    daily = read_table(spark, wh.daily, jobs.DAILY_SCHEMA)
+    assert daily.agg(F.sum("total")).first()[0] == 6426.0
+
+
+def test_changes_of_the_item_table_leave_other_rows_and_later_loads(spark, scratch):
+    wh = jobs.Warehouse(f"{scratch}/items", f"{scratch}/daily")
+    jobs.warehouse_run(spark, bills_frame(spark, ROWS[:7]), wh, scratch)
+    before = {tuple(r) for r in read_table(spark, wh.items, LINE_SCHEMA).where("bill_id > 2").collect()}
+    deleted = bills_frame(spark, [ROWS[0][:16] + (ROWS[0][15],)])
+    left = jobs.retract_deleted_bills(spark, deleted, wh.items)
+    assert left.where("bill_id = 1").count() == 0 and left.count() == 6
+    newest = _archive(spark).where("id = 2").withColumn("total_price", F.lit(7.0))
+    after = jobs.upsert_bill_items(spark, newest, wh.items, scratch)
+    assert [r.total for r in after.where("bill_id = 2").collect()] == [7.0]
+    assert {tuple(r) for r in after.where("bill_id > 2").collect()} == before
+    jobs.warehouse_run(spark, bills_frame(spark), wh, scratch)
+    assert read_table(spark, wh.items, LINE_SCHEMA).count() == 6 + 10
 
 
 def test_quarantine_sets_aside_failing_bills(spark, scratch):
