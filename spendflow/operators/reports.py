@@ -8,12 +8,12 @@ than ``countDistinct`` so a hot key is reduced on the map side too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.dates import bill_date
 from spendflow.operators.filters import eligible_bills, spend_lines
-from spendflow.operators.stats import exact_median, top_k_per_group
+from spendflow.operators.stats import exact_median, top_k_per_group, value_counts
 from spendflow.schemas import OUTCOME_COLUMNS
 
 BACKDATED_LIMIT_DAYS = 30
@@ -45,9 +45,7 @@ def category_share_by_store(daily: DataFrame) -> DataFrame:
 def top_stores_by_month(daily: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stores with most spend in each month, ties to the smaller store id."""
     monthly = daily.groupBy(F.trunc("date", "month").alias("month"), "store_id").agg(F.sum("total").alias("spend"))
-    ranked = top_k_per_group(
-        monthly, ["month"], [F.desc("spend"), F.asc("store_id")], k, spread_col="store_id"
-    )
+    ranked = top_k_per_group(monthly, ["month"], [F.desc("spend"), F.asc("store_id")], k)
     return ranked.select("month", F.col("rank").cast("int"), "store_id", "spend")
 
 
@@ -55,9 +53,7 @@ def top_item_names(lines: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent item names per spend category, with their line count and spend."""
     named = lines.where(F.col("name").isNotNull())
     counts = named.groupBy("type", "name").agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("spend"))
-    ranked = top_k_per_group(
-        counts, ["type"], [F.desc("lines"), F.desc("spend"), F.asc("name")], k, spread_col="name"
-    )
+    ranked = top_k_per_group(counts, ["type"], [F.desc("lines"), F.desc("spend"), F.asc("name")], k)
     return ranked.select("type", F.col("rank").cast("int"), "name", "lines", "spend")
 
 
@@ -95,13 +91,13 @@ def trailing_week_spend(daily: DataFrame) -> DataFrame:
     )
 
 
-def unit_price_stats(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def unit_price_stats(lines: DataFrame) -> DataFrame:
     """Line count, price range and exact median price per item name and unit (priced lines only)."""
-    priced = lines.where(F.col("price") > 0).select("name", "unit", "price")
-    stats = priced.groupBy("name", "unit").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    counts = value_counts(lines.where(F.col("price") > 0), ["name", "unit"], "price")
+    stats = counts.groupBy("name", "unit").agg(
+        F.sum("rows").alias("lines"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
     )
-    medians = exact_median(spark, priced, ["name", "unit"], "price", "median_price")
+    medians = exact_median(counts, ["name", "unit"], "price", "median_price")
     return stats.join(medians, [stats.name.eqNullSafe(medians.name), stats.unit.eqNullSafe(medians.unit)]).select(
         stats.name, stats.unit, "lines", "min_price", "max_price", "median_price"
     )
@@ -123,17 +119,19 @@ def charges_summary(bills: DataFrame) -> DataFrame:
     )
 
 
-def edit_latency(spark: SparkSession, bills: DataFrame) -> DataFrame:
+def edit_latency(bills: DataFrame) -> DataFrame:
     """Per store: live bills, how many were edited after entry, and the median hours to the edit."""
     live = bills.where(F.col("updated_at").isNotNull() & F.col("deleted_at").isNull())
     edited = F.col("updated_at") > F.col("created_at")
     hours = (F.unix_micros("updated_at") - F.unix_micros("created_at")) / F.lit(3_600_000_000.0)
-    counts = live.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("bills"), F.count(F.when(edited, 1)).alias("edited")
+    counts = value_counts(live.select("store_id", F.when(edited, hours).alias("hours")), ["store_id"], "hours")
+    stores = counts.groupBy("store_id").agg(
+        F.sum("rows").alias("bills"),
+        F.coalesce(F.sum(F.when(F.col("hours").isNotNull(), F.col("rows"))), F.lit(0)).alias("edited"),
     )
-    medians = exact_median(spark, live.where(edited).select("store_id", hours.alias("hours")), ["store_id"], "hours")
-    return counts.join(medians, counts.store_id.eqNullSafe(medians.store_id), "left").select(
-        counts.store_id, "bills", "edited", F.col("median").alias("median_hours")
+    medians = exact_median(counts, ["store_id"], "hours", "median_hours")
+    return stores.join(medians, stores.store_id.eqNullSafe(medians.store_id), "left").select(
+        stores.store_id, "bills", "edited", "median_hours"
     )
 
 
@@ -223,8 +221,8 @@ def frequent_item_names(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """Item names making up at least ``share`` of all named lines, with their line counts."""
     named = lines.where(F.col("name").isNotNull()).select("name")
     counts = named.groupBy("name").agg(F.count(F.lit(1)).alias("lines"))
-    total = named.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return counts.where(F.col("lines") >= F.lit(share * total)).select(
+    total = counts.agg(F.sum("lines")).scalar()
+    return counts.where(F.col("lines") >= share * total).select(
         "name", F.col("lines").cast("double").alias("lines_estimate")
     )
 

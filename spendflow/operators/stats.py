@@ -1,89 +1,47 @@
-"""Skew-safe building blocks: per-group top-k and exact medians.
-
-Both avoid the naive plan of one window partition per group, which puts a
-hot group (a store holding a third of all bills, say) into a single task.
-"""
+"""Per-group top-k and exact medians that hold up when one group has most of the rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TOP_K_BUCKETS = 64
-_ROW_BITS = 33
-
 
-def top_k_per_group(
-    df: DataFrame,
-    group_cols: list[str],
-    order: list[Column],
-    k: int,
-    rank_col: str = "rank",
-    spread_col: str | None = None,
-    buckets: int = TOP_K_BUCKETS,
-) -> DataFrame:
+def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the ``k`` first rows of each group by ``order``, numbered 1..k in ``rank_col``.
 
-    Two rounds: rows are first spread over ``buckets`` sub-groups by a hash of
-    ``spread_col`` (or of all columns) and cut to ``k`` per sub-group, then the
-    at most ``k * buckets`` survivors of a group are ranked together. A
-    group's overall top k always survive the first round, so the result is
-    exact while no task ever sorts more than a sub-group.
+    Spark cuts each task's rows to ``k`` per group before the shuffle, so a hot
+    group sends at most ``k`` rows per task to the final ranking.
     """
-    spread = F.xxhash64(F.col(spread_col)) if spread_col else F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.withColumn("_bucket", F.pmod(spread, F.lit(buckets)))
-    first = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
-    survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_bucket")
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+    ranking = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(ranking)).where(F.col(rank_col) <= k)
+
+
+def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Number of ``rows`` for each value of each group; NULL counts as a value."""
+    return df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def exact_median(
-    spark: SparkSession, df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median"
-) -> DataFrame:
-    """Exact median of ``value_col`` per group: the middle value, or the mean of the two middle values.
+def exact_median(counts: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """Exact median per group from ``value_counts``: the middle value, or the mean of the two middle values.
 
-    The rows are range-partitioned and sorted on (group, value) across all
-    tasks, so a hot group is split over many tasks instead of being collected
-    into one. Each row's global position comes from per-partition counts (one
-    small row per partition), and only the one or two middle rows of each
-    group are then picked by a join on that unique position. The sorted rows
-    are checkpointed so that positions are computed on one fixed layout.
-    NULL values are ignored; groups without values are absent.
+    Values are first counted in narrow cells of equal relative width. Only the
+    cells that hold a middle value are then sorted by value, so a hot group with
+    many different values is never sorted in one task. NULL values are ignored;
+    groups without values are absent.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
-    ordered = (
-        values.withColumn("_tie", F.rand(17))
-        .repartitionByRange(partitions, *[F.col(c) for c in group_cols], F.col(value_col), F.col("_tie"))
-        .sortWithinPartitions(*group_cols, value_col, "_tie")
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .drop("_tie")
-        .checkpoint(eager=True)
-    )
-    located = ordered.select(
-        "*",
-        F.shiftright(F.col("_mid"), _ROW_BITS).alias("_part"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_row"),
-    )
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    positioned = located.join(F.broadcast(offsets), "_part").select(
-        *group_cols, value_col, (F.col("_row") + F.col("_offset")).alias("_pos")
-    )
-    bounds = positioned.groupBy(*group_cols).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    targets = bounds.select(
-        F.explode(
-            F.array_distinct(
-                F.array(
-                    F.col("_first") + F.floor((F.col("_n") - 1) / 2),
-                    F.col("_first") + F.floor(F.col("_n") / 2),
-                )
-            )
-        ).alias("_pos")
-    )
-    middle = positioned.join(targets, "_pos")
-    return middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out_col))
+    cell = F.round(F.signum(value_col) * F.log1p(F.abs(value_col) * 1000), 3)
+    known = counts.where(F.col(value_col).isNotNull()).withColumn("_cell", cell)
+    group = Window.partitionBy(*group_cols)
+    # Places of the two middle values, counted from 1; the same place for an odd number of rows.
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+
+    cells = known.groupBy(*group_cols, "_cell").agg(F.sum("rows").alias("_n"))
+    cells = cells.withColumns({"_upto": F.sum("_n").over(group.orderBy("_cell")), "_all": F.sum("_n").over(group)})
+    middle = cells.where((F.col("_upto") >= low) & (F.col("_upto") - F.col("_n") < high))
+
+    keys = [*group_cols, "_cell"]
+    middle = middle.select(*[F.col(c).alias(f"_mid_{c}") for c in keys], (F.col("_upto") - F.col("_n")).alias("_before"), "_all")
+    near = known.join(middle, [F.col(c).eqNullSafe(F.col(f"_mid_{c}")) for c in keys])
+    place = F.col("_before") + F.sum("rows").over(Window.partitionBy(*keys).orderBy(value_col))
+    found = near.withColumn("_place", place).where((F.col("_place") >= low) & (F.col("_place") - F.col("rows") < high))
+    return found.groupBy(*group_cols).agg(F.avg(value_col).alias(out_col))

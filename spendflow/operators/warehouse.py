@@ -57,15 +57,10 @@ def dedupe_lines(items: DataFrame) -> DataFrame:
 
 
 def compact_daily(daily: DataFrame) -> DataFrame:
-    """One row per store-day from partial daily rows, exact repeats counted once.
-
-    The rows are shuffled once, on ``(store_id, date)``: that partitioning
-    already satisfies both the duplicate removal and the store-day sums.
-    """
+    """One row per store-day from partial daily rows, exact repeats counted once."""
     sums = [F.sum(c).alias(c) for c in OUTCOME_COLUMNS + ["total"]]
     return (
-        daily.repartition("store_id", "date")
-        .dropDuplicates()
+        daily.dropDuplicates()
         .groupBy("store_id", "date")
         .agg(*sums, F.max("process_timestamp").alias("process_timestamp"))
         .select(*DAILY_COLUMNS)
@@ -73,9 +68,12 @@ def compact_daily(daily: DataFrame) -> DataFrame:
 
 
 def outcome_from_lines(items: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Daily spend rebuilt from warehouse lines, exact repeated rows counted once."""
-    kept = items.where(spend_condition()).repartition("store_id", "date").dropDuplicates()
-    return daily_outcome(kept, at)
+    """Daily spend rebuilt from warehouse lines, exact repeated rows counted once.
+
+    Repeats are removed by whole rows, which spreads a busy store-day over all
+    tasks; its sums are then combined per task before they are shuffled.
+    """
+    return daily_outcome(items.where(spend_condition()).dropDuplicates(), at)
 
 
 def warehouse_daily_reconcile(items: DataFrame, daily: DataFrame) -> DataFrame:

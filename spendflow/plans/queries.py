@@ -132,7 +132,7 @@ def trailing_week_spend(spark: SparkSession, data_root: str) -> DataFrame:
 
 def unit_price_stats(spark: SparkSession, data_root: str) -> DataFrame:
     """Price range and exact median per item name and unit."""
-    return reports.unit_price_stats(spark, _lines(spark, data_root))
+    return reports.unit_price_stats(_lines(spark, data_root))
 
 
 def items_per_bill(spark: SparkSession, data_root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def charges_summary(spark: SparkSession, data_root: str) -> DataFrame:
 
 def edit_latency(spark: SparkSession, data_root: str) -> DataFrame:
     """How often and how long after entry each store edits its bills."""
-    return reports.edit_latency(spark, read_bills(spark, data_root))
+    return reports.edit_latency(read_bills(spark, data_root))
 
 
 def backdated_bills(spark: SparkSession, data_root: str) -> DataFrame:
