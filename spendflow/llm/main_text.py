@@ -118,7 +118,9 @@ def learn(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
             seen = Counter((t, side) for html in frame["html"] for b in Blocks(html or "").found if (side := marked(b[1])) for t in traits(*b))
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["trait", "side", "n"]).astype({"n": "int64"})
 
-    chosen = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).select("html")
+    ids = pages.where("page_id IS NOT NULL").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    # Only the chosen pages leave their tasks; of pages that share an id, one is taken.
+    chosen = pages.join(F.broadcast(ids), "page_id", "left_semi").groupBy("page_id").agg(F.min("html").alias("html")).select("html")
     rows = chosen.mapInPandas(count, "trait string, side string, n long").groupBy("trait", "side").agg(F.sum("n").alias("n")).collect()
     n = defaultdict(lambda: 1.0)
     for r in rows:
