@@ -17,15 +17,19 @@ from spendflow.llm.common import read, staged
 
 FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|г-жа"
 MALE = "Mr|Herr|Monsieur|Sr|Señor|г-н"
+# A name is all words in upper case after the title, with initials, further titles and particles such as "von" between them.
+NAME_WORD = r"(?:(?:Dr|Prof|\p{Lu})\.|\p{Lu}[\p{L}'’-]*\p{L})"
+NAME = rf"{NAME_WORD}(?: (?:(?:von|van|de|del|della|di|da|la|der|den|zu) ){{0,2}}{NAME_WORD})*"
+LABEL = r"(?i:password|passwd|pwd|secret|api_key|token)[\"']?\s?[=:]\s?[\"']?"
 KINDS = {
     "email": r"[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])|(?i:password|passwd|pwd|secret|api_key|token)\s?=\s?[\"']?[^\s\"',;]{6,})",
-    "card": r"\d{4}(?:[ -]?\d{4}){3}(?![\d-])",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){2,5}(?!\d)",
+    "secret": r"(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])|" + LABEL + r"[^\s\"',;]{6,})",
+    "card": r"(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?![\d-])",
+    "phone": r"\+\d(?:[ .()/-]{0,2}\d){6,14}(?!\d)|(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?![\d-])|(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){2,5}(?!\d)",
     "id": r"\d{3}-\d{2}-\d{4}(?![\d-])",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "woman": rf"(?:{FEMALE})\.? \p{{Lu}}\p{{L}}+",
-    "man": rf"(?:{MALE})\.? \p{{Lu}}\p{{L}}+",
+    "woman": rf"(?:{FEMALE})\.? {NAME}",
+    "man": rf"(?:{MALE})\.? {NAME}",
 }
 # Values start where no word or number is under way.
 ENTITY = r"(?<![\p{L}0-9_.%+-])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
@@ -62,11 +66,12 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     host = F.substring(domain, F.lit(1), F.length(domain) - F.length(top))
     email = F.concat(_redrawn(local, key, value, attempt), F.lit("@"), _redrawn(host, key, domain, F.lit(0)), top)
 
-    label = F.regexp_extract(value, "^(?:AKIA|[A-Za-z_]+\\s?[=:]\\s?[\"']?)", 0)
+    label = F.regexp_extract(value, f"^(?:AKIA|{LABEL})", 0)
     secret = F.concat(label, _redrawn(F.substring(value, F.length(label) + 1, F.length(value)), key, value, attempt))
 
-    drawn = F.concat(F.substring(value, 1, 1), _redrawn(F.substring(value, F.lit(2), F.length(value) - 2), key, value, attempt))
-    digits = F.split(F.regexp_replace(drawn, "[^0-9]", ""), "")
+    # The first two digits stay, since they tell the issuer and with it the length. From the right, every other digit counts double.
+    drawn = F.concat(F.substring(value, 1, 2), _redrawn(F.substring(value, F.lit(3), F.length(value) - 3), key, value, attempt))
+    digits = F.split(F.reverse(F.regexp_replace(drawn, "[^0-9]", "")), "")
 
     def doubled(d: Column, i: Column) -> Column:
         twice = F.coalesce(d.try_cast("int"), F.lit(0)) * F.when(i % 2 == 0, 2).otherwise(1)
@@ -115,12 +120,13 @@ def assign(values: DataFrame, key: str) -> DataFrame:
 def holds_personal_data(text: Column) -> Column:
     """True for texts with a value to replace; false for null texts.
 
-    Every value holds a digit, one of @ and =, or a title. Plain searches for these
-    come first, since the full pattern takes many times as long.
+    Every value holds a digit, one of @ and =, a title, AKIA or a secret's label.
+    Plain searches for these come first, since the full pattern takes many times as long.
     """
     hint = text.rlike("[0-9@=]")
-    for title in f"{FEMALE}|{MALE}".split("|"):
-        hint = hint | text.contains(title)
+    for start in f"{FEMALE}|{MALE}|AKIA".split("|"):
+        hint = hint | text.contains(start)
+    hint = hint | text.rlike(LABEL)
     return F.coalesce(hint & text.rlike(ENTITY), F.lit(False))
 
 
