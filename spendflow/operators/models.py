@@ -91,26 +91,33 @@ def store_spend_segments(daily: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     return model.transform(features).select("store_id", F.col("segment").cast("int"), "spend", *share_cols)
 
 
-def store_spend_forecast(daily: DataFrame, history_weeks: int = 8, horizon_days: int = 7) -> DataFrame:
+def store_spend_forecast(daily: DataFrame, half_life_weeks: float = 8.0, horizon_days: int = 7) -> DataFrame:
     """Seasonal-mean forecast of each store's spend for the week after its last day.
 
-    For each weekday the forecast is the store's mean spend on that weekday
-    over the last ``history_weeks`` weeks of its history (days without a row
-    count as zero). One row per store and forecast day.
+    For each weekday the forecast is the store's weighted mean spend on that
+    weekday over its whole history, from its first day on (days without a row
+    count as zero). A week's weight halves every ``half_life_weeks``. A weekday
+    that a history of under a week lacks gets the mean of the days there are.
+    One row per store and forecast day.
     """
-    per_store = daily.groupBy("store_id").agg(F.max("date").alias("_last"))
-    recent = daily.join(per_store, "store_id").where(
-        F.col("date") > F.date_sub(F.col("_last"), history_weeks * 7)
+    fall = 0.5 ** (1 / half_life_weeks)
+    per_store = daily.groupBy("store_id").agg(
+        F.max("date").alias("_last"), F.min("date").alias("_first"), F.sum("total").alias("_all")
     )
-    by_weekday = recent.groupBy("store_id", "_last", F.dayofweek("date").alias("_dow")).agg(
-        F.sum("total").alias("_sum")
+    age = F.floor(F.date_diff("_last", "date") / 7)
+    by_weekday = daily.join(per_store, "store_id").groupBy("store_id", F.dayofweek("date").alias("_dow")).agg(
+        F.sum(F.col("total") * F.pow(F.lit(fall), age)).alias("_sum")
     )
-    days = per_store.select("store_id", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_ahead"))
+    days = per_store.select("store_id", "_last", "_first", "_all", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_ahead"))
     days = days.withColumn("date", F.date_add(F.col("_last"), F.col("_ahead"))).withColumn(
         "_dow", F.dayofweek("date")
     )
-    joined = days.join(by_weekday, ["store_id", "_last", "_dow"], "left")
-    forecast = F.coalesce(F.col("_sum"), F.lit(0.0)) / F.lit(float(history_weeks))
+    joined = days.join(by_weekday, ["store_id", "_dow"], "left")
+    # How often the weekday occurs from the first day to the last, and the sum of the weights of these weeks.
+    span = F.date_diff("_last", "_first") + 1
+    times = F.floor((span + (F.col("_ahead") - 1) % 7) / 7)
+    weights = (1 - F.pow(F.lit(fall), times)) / (1 - fall)
+    forecast = F.when(times > 0, F.coalesce(F.col("_sum"), F.lit(0.0)) / weights).otherwise(F.col("_all") / span)
     w = Window.partitionBy("store_id").orderBy("date")
     return joined.select(
         "store_id",

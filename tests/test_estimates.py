@@ -56,3 +56,20 @@ def test_category_model_holdout_accuracy(spark, data_dir):
     from spendflow.operators.models import holdout_accuracy
 
     assert holdout_accuracy(Q.keyed_bill_items(spark, str(data_dir / "sf0.01"))) >= 0.85
+
+
+def test_forecast_uses_the_weeks_a_store_has(spark):
+    from spendflow.operators.models import store_spend_forecast
+
+    rows = spark.sql("""
+        SELECT 1 AS store_id, date_add(DATE'2024-01-01', CAST(id AS INT)) AS date, 70.0D AS total FROM range(21)
+        UNION ALL SELECT 2, date_add(DATE'2024-01-01', CAST(id AS INT)), IF(id < 70, 100.0D, 20.0D) FROM range(140)
+        UNION ALL SELECT 3, DATE'2024-01-01', 5.0D""")
+    got = {}
+    for r in store_spend_forecast(rows).collect():
+        got.setdefault(r.store_id, []).append(r.forecast)
+    assert all(len(v) == 7 for v in got.values())
+    assert all(math.isclose(x, 70) for x in got[1]) and all(math.isclose(x, 5) for x in got[3])
+    fall = 0.5 ** (1 / 8)
+    want = sum((20 if k < 10 else 100) * fall**k for k in range(20)) / sum(fall**k for k in range(20))
+    assert all(math.isclose(x, want) for x in got[2])
