@@ -5,7 +5,8 @@ host's outcomes are shrunk towards its registered domain, the domain's towards
 its suffix, and the suffix's towards the whole: each level's beta prior has the
 level above as its mean, with a strength fitted to how much children of that
 level differ. A page is blocked when the lower bound of its host's posterior is
-above the limit, so a few bad pages do not condemn a host.
+above the limit, so a few bad pages do not condemn a host. A host without
+labelled pages has the posterior of its registered domain, else of its suffix.
 """
 
 from __future__ import annotations
@@ -62,36 +63,45 @@ def _shrunk(counts: DataFrame, key: str, mean: Column) -> DataFrame:
     return df.withColumns({"alpha": a, "beta": b}).withColumn(f"{key}_mean", a / (a + b)).drop("_mean", "_strength")
 
 
-def reputations(outcomes: DataFrame) -> DataFrame:
-    """Posterior of each labelled host from rows of ``host`` and ``bad`` (0 or 1).
+def _lower(mean: str) -> Column:
+    """Bound 1.64 standard deviations below the mean of a beta posterior."""
+    a, b = F.col("alpha"), F.col("beta")
+    spread = F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1)))
+    return F.greatest(F.lit(0.0), F.col(mean) - 1.64 * spread)
+
 
-    Rows with a null outcome or an empty host are not counted. Returns ``host,
-    n, bad, expected, lower``: the posterior mean and its bound 1.64 standard
-    deviations below.
+def reputations(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``host, lower`` for each of the distinct ``hosts``, from rows of ``host`` and ``bad`` (0 or 1).
+
+    Rows with a null outcome or an empty host are not counted. ``lower`` is the
+    bound of the posterior of the host, its domain or its suffix, the first of
+    them with labelled pages; it is null where none has any.
     """
     known = outcomes.where("bad IS NOT NULL AND host <> ''")
     by_host = known.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).withColumns(levels(F.col("host")))
     by_domain = by_host.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     by_suffix = by_domain.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     whole = by_suffix.agg((F.sum("bad") / F.sum("n")).alias("all_mean"))
-    suffixes = _shrunk(by_suffix.crossJoin(F.broadcast(whole)), "suffix", F.col("all_mean")).select("suffix", "suffix_mean")
-    domains = _shrunk(by_domain.join(suffixes, "suffix"), "domain", F.col("suffix_mean")).select("domain", "domain_mean")
-    hosts = _shrunk(by_host.join(domains, "domain"), "host", F.col("domain_mean"))
-    a, b = F.col("alpha"), F.col("beta")
-    spread = F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1)))
-    return hosts.select("host", "n", "bad", F.col("host_mean").alias("expected"), F.greatest(F.lit(0.0), F.col("host_mean") - 1.64 * spread).alias("lower"))
+    suffixes = _shrunk(by_suffix.crossJoin(F.broadcast(whole)), "suffix", F.col("all_mean")).select("suffix", "suffix_mean", _lower("suffix_mean").alias("suffix_lower"))
+    domains = _shrunk(by_domain.join(suffixes, "suffix"), "domain", F.col("suffix_mean")).select("domain", "domain_mean", _lower("domain_mean").alias("domain_lower"))
+    labelled = _shrunk(by_host.join(domains, "domain"), "host", F.col("domain_mean")).select("host", _lower("host_mean").alias("host_lower"))
+    rows = hosts.withColumns(levels(F.col("host"))).join(labelled, "host", "left")
+    rows = rows.join(domains.select("domain", "domain_lower"), "domain", "left")
+    # Suffixes are few and some hold most hosts, so hosts are not dealt out by them.
+    rows = rows.join(F.broadcast(suffixes.select("suffix", "suffix_lower")), "suffix", "left")
+    return rows.select("host", F.coalesce("host_lower", "domain_lower", "suffix_lower").alias("lower"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RULES, limit: float = 0.5) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict`` and the host's bound.
 
     A rule decides where one fits. Otherwise the page is blocked if its host's
-    lower bound exceeds ``limit``; a host without labelled pages is allowed.
+    lower bound exceeds ``limit``; a host of a suffix without labelled pages is allowed.
     """
     host, path = split_url(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    rows = rows.join(reputations(outcomes).select("host", "lower"), "host", "left")
+    rows = rows.join(reputations(outcomes, rows.select("host").distinct()), "host", "left")
     decided = F.try_element_at(F.create_map(*[F.lit(x) for kv in rules.items() for x in kv]), F.col("rule"))
     learnt = F.when(F.col("lower") > limit, "block").otherwise("allow")
     return rows.select("page_id", "host", "path", "rule", F.coalesce(decided, learnt).alias("verdict"), F.col("lower").alias("bad_share_bound"))
