@@ -37,17 +37,16 @@ def parse_items(c: Column | str) -> Column:
 
     The parser stops at the end of the first value, so the text is read as the
     first of two elements of a list: text after the value then breaks the list
-    or changes its length.
+    or changes its length. Select the result into a column of its own before using
+    it: inside conditions or several times over, Spark parses the text again.
     """
     text = F.trim(_to_col(c), F.lit(" \t\n\r"))
-
-    def first_of_two(schema: ArrayType, last: str) -> Column:
-        return F.from_json(F.concat(F.lit("["), text, F.lit(f",{last}]")), schema, STRICT)
-
-    lists, objects = first_of_two(ArrayType(ITEMS_JSON_SCHEMA), "[]"), first_of_two(ITEMS_JSON_SCHEMA, "{}")
-    return F.when(text.startswith("["), F.when(F.size(lists) == 2, F.get(lists, F.lit(0)))).when(
-        text.startswith("{") & (F.size(objects) == 2), F.slice(objects, 1, 1)
-    )
+    one_object = text.startswith("{")
+    start, end = F.when(one_object, "[[").otherwise("["), F.when(one_object, "],[]]").otherwise(",[]]")
+    values = F.from_json(F.concat(start, text, end), ArrayType(ITEMS_JSON_SCHEMA), STRICT)
+    first = F.get(values, F.lit(0))
+    whole = (F.size(values) == 2) & (~one_object | (F.size(first) == 1))
+    return F.get(values, F.when(whole, 0))
 
 
 def items_readable(parsed: Column) -> Column:
@@ -72,15 +71,14 @@ def category_of(label: Column | str) -> Column:
     return F.coalesce(F.try_element_at(_category_map(), _to_col(label)), F.lit("none"))
 
 
-def items_shape(c: Column | str) -> Column:
-    """Shape of the items text.
+def items_shape(c: Column | str, parsed: Column | str) -> Column:
+    """Shape of the items text, given the text and what :func:`parse_items` made of it.
 
     ``null`` (SQL NULL), ``empty`` (an array without elements), ``array`` (an
     array of objects), ``object`` (one object), ``json_null`` (the literal
     ``null``) or ``unreadable`` (anything else).
     """
-    c = _to_col(c)
-    parsed = parse_items(c)
+    c, parsed = _to_col(c), _to_col(parsed)
     trimmed = F.trim(c, F.lit(" \t\n\r"))
     return (
         F.when(c.isNull(), "null")

@@ -52,3 +52,12 @@ def spend_condition() -> Column:
 def spend_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that the daily spend table sums."""
     return lines.where(spend_condition())
+
+
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters read instead of working it out again.
+
+    Spark moves filters below plain projections, along with the expressions they
+    use, but not below the expansion of a list, here one of a single element.
+    """
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))

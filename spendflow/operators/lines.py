@@ -86,7 +86,8 @@ def expand_items(
     staged = kinded.withColumn(
         "_elements", F.when(F.col("_kind") == _ITEMS, parsed).otherwise(no_element)
     ).drop("_parsed")
-    exploded = staged.select("*", F.posexplode("_elements").alias("_pos", "_item")).drop("_elements")
+    # Every bill has an element; the outer form spares a filter that would parse the text again.
+    exploded = staged.select("*", F.posexplode_outer("_elements").alias("_pos", "_item")).drop("_elements")
 
     k = F.col("_kind")
     item = F.col("_item")

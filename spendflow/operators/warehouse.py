@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendflow.functions.items import items_readable, json_number, parse_items
-from spendflow.operators.filters import drop_placeholder_dates, eligible_bills, eligible_condition, spend_condition
+from spendflow.operators.filters import drop_placeholder_dates, eligible_bills, eligible_condition, spend_condition, with_computed
 from spendflow.operators.lines import staged_lines
 from spendflow.operators.outcome import daily_outcome
 from spendflow.schemas import ARCHIVE_COLUMNS, DAILY_COLUMNS, LINE_COLUMNS, OUTCOME_COLUMNS
@@ -141,14 +141,14 @@ def bill_total_mismatch(bills: DataFrame) -> DataFrame:
     needs no shuffle at all.
     """
     loadable = drop_placeholder_dates(eligible_bills(bills).where(F.col("updated_at").isNotNull()))
-    parsed = parse_items("items")
-    lines_total = F.aggregate(F.transform(parsed, _element_total), F.lit(0.0), lambda acc, v: acc + v)
-    expanded = items_readable(parsed) & (F.size(parsed) > 0)
+    parsed = F.col("_list")
+    sums = F.aggregate(F.transform(parsed, _element_total), F.lit(0.0), lambda acc, v: acc + v)
+    lines_total = F.when(items_readable(parsed) & (F.size(parsed) > 0), sums)
     diff = F.col("lines_total") - F.col("total_price")
     return (
-        loadable.where(expanded)
-        .select(F.col("id").alias("bill_id"), "store_id", "total_price", lines_total.alias("lines_total"))
-        .select("bill_id", "store_id", "total_price", "lines_total", diff.alias("diff"))
+        with_computed(loadable.withColumn("_list", parse_items("items")), "lines_total", lines_total)
+        .where(F.col("lines_total").isNotNull())
+        .select(F.col("id").alias("bill_id"), "store_id", "total_price", "lines_total", diff.alias("diff"))
         .where(F.col("total_price").isNull() | (F.abs(F.col("diff")) > RECONCILE_TOLERANCE))
     )
 

@@ -72,9 +72,9 @@ def category_of_labels(spark: SparkSession, data_root: str) -> DataFrame:
     Counts are partial-aggregated per task before the shuffle on the label,
     so a label held by most items costs one row per task, not one per item.
     """
-    bills = read_bills(spark, data_root).select("items")
-    parsed = parse_items("items")
-    elements = bills.select(F.explode(F.when(items_readable(parsed), parsed)).alias("item"))
+    lists = read_bills(spark, data_root).select(parse_items("items").alias("list"))
+    readable = F.when(items_readable(F.col("list")), F.col("list"))
+    elements = lists.select(F.explode_outer(readable).alias("item")).where(F.col("item").isNotNull())
     return (
         elements.groupBy(F.col("item.type").alias("label"))
         .agg(F.count(F.lit(1)).alias("objects"))
