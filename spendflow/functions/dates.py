@@ -114,3 +114,8 @@ def date_text_class(c: Column | str) -> Column:
         .when(three & four_digits, "gregorian")
         .otherwise("other")
     )
+
+
+def utc_day(c: Column | str) -> Column:
+    """The calendar day of a time in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_to_col(c)) / F.lit(86_400_000_000)).cast("int"))

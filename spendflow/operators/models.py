@@ -92,18 +92,18 @@ def store_spend_segments(daily: DataFrame, k: int = 4, seed: int = 7) -> DataFra
 
 
 def store_spend_forecast(daily: DataFrame, half_life_weeks: float = 8.0, horizon_days: int = 7) -> DataFrame:
-    """Seasonal-mean forecast of each store's spend for the week after its last day.
+    """Seasonal-mean forecast of each store's spend for the week after the newest day of all stores.
 
     For each weekday the forecast is the store's weighted mean spend on that
-    weekday over its whole history, from its first day on (days without a row
-    count as zero). A week's weight halves every ``half_life_weeks``. A weekday
+    weekday from its first day to that newest day (days without a row count as
+    zero, so the forecast of a store that went quiet falls). A week's weight halves every ``half_life_weeks``. A weekday
     that a history of under a week lacks gets the mean of the days there are.
     One row per store and forecast day.
     """
     fall = 0.5 ** (1 / half_life_weeks)
-    per_store = daily.groupBy("store_id").agg(
-        F.max("date").alias("_last"), F.min("date").alias("_first"), F.sum("total").alias("_all")
-    )
+    newest = daily.agg(F.max("date").alias("_last"))
+    per_store = daily.groupBy("store_id").agg(F.min("date").alias("_first"), F.sum("total").alias("_all"))
+    per_store = per_store.crossJoin(F.broadcast(newest))  # one row
     age = F.floor(F.date_diff("_last", "date") / 7)
     by_weekday = daily.join(per_store, "store_id").groupBy("store_id", F.dayofweek("date").alias("_dow")).agg(
         F.sum(F.col("total") * F.pow(F.lit(fall), age)).alias("_sum")

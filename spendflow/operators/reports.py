@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendflow.functions.dates import bill_date
+from spendflow.functions.dates import bill_date, utc_day
 from spendflow.operators.filters import eligible_bills, spend_lines
 from spendflow.operators.stats import exact_median, top_k_per_group, value_counts
 from spendflow.schemas import OUTCOME_COLUMNS
@@ -114,7 +114,7 @@ def charges_summary(bills: DataFrame) -> DataFrame:
     amounts = ["price", "discount_price", "service_price", "transport_price", "vat_price", "total_price"]
     return (
         eligible_bills(bills)
-        .groupBy("store_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+        .groupBy("store_id", F.trunc(utc_day("created_at"), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("bills"), *[F.sum(c).alias(c) for c in amounts])
     )
 
@@ -138,7 +138,7 @@ def edit_latency(bills: DataFrame) -> DataFrame:
 def backdated_bills(bills: DataFrame, limit_days: int = BACKDATED_LIMIT_DAYS) -> DataFrame:
     """Eligible bills entered more than ``limit_days`` after their receipt day."""
     dated = eligible_bills(bills).select("id", "store_id", bill_date("date").alias("bill_date"), "created_at")
-    late = F.datediff(F.to_date("created_at"), F.col("bill_date"))
+    late = F.datediff(utc_day("created_at"), F.col("bill_date"))
     return (
         dated.where(F.col("bill_date").isNotNull())
         .select("id", "store_id", "bill_date", "created_at", late.cast("int").alias("days_late"))

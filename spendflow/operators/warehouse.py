@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendflow.functions.items import items_readable, json_number, parse_items
 from spendflow.operators.filters import drop_placeholder_dates, eligible_bills, eligible_condition, spend_condition, with_computed
+from spendflow.operators.incremental import instants
 from spendflow.operators.lines import staged_lines
 from spendflow.operators.outcome import daily_outcome
 from spendflow.schemas import ARCHIVE_COLUMNS, DAILY_COLUMNS, LINE_COLUMNS, OUTCOME_COLUMNS
@@ -111,12 +112,11 @@ def source_warehouse_reconcile(bills: DataFrame, items: DataFrame) -> DataFrame:
     ``stale`` when its newest loaded version is older. A bill id with lines
     whose bill is absent or not eligible is an ``orphan``.
     """
-    window = items.agg(F.min("updated_at"), F.max("updated_at"))
     loaded = items.groupBy("bill_id").agg(F.max("updated_at").alias("loaded_at"))
     src = bills.select(
         F.col("id").alias("bill_id"), F.col("updated_at").alias("source_updated_at"), eligible_condition().alias("_ok")
     )
-    lo, hi = window.first()
+    lo, hi = instants(items, F.min("updated_at"), F.max("updated_at"))
     joined = src.join(loaded, "bill_id", "full_outer")
     in_window = F.col("_ok") & F.col("source_updated_at").between(F.lit(lo), F.lit(hi))
     status = (

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spendflow.operators.incremental import extract_changed, mark_value
+from spendflow.functions.dates import utc_day
+from spendflow.operators.incremental import extract_changed, instants, mark_value
 from spendflow.operators.lines import run_time, staged_lines
 from spendflow.operators.outcome import daily_outcome
 from spendflow.schemas import (
@@ -110,7 +111,7 @@ def _run_once(
     else:
         raw, raw_path = extract_to_raw(spark, source, mark, f"{lake}/raw", run_id, at)
         lines = _stage_lines(spark, raw, stage_lines_path, at)
-    newest = lines.agg(F.max("updated_at").alias("m")).first()["m"]
+    newest = mark_value(lines)
     if newest is not None:
         missing = run_id not in loaded_ids(spark, warehouse.daily)
         if missing:
@@ -118,8 +119,8 @@ def _run_once(
         append_load(spark, lines, warehouse.items, run_id, LINE_SCHEMA)
         if missing:
             append_load(spark, read_stage(spark, stage_daily_path), warehouse.daily, run_id, DAILY_SCHEMA)
-    new_mark = mark if newest is None or (mark is not None and _utc(mark) >= _utc(newest)) else newest
-    return lines, RunResult(run_id, raw_path, stage_lines_path, stage_daily_path), new_mark
+    marks = [m for m in (mark, newest) if m is not None]
+    return lines, RunResult(run_id, raw_path, stage_lines_path, stage_daily_path), max(marks, default=None)
 
 
 def finish_stopped_runs(spark: SparkSession, warehouse: Warehouse, lake: str) -> None:
@@ -137,10 +138,6 @@ def finish_stopped_runs(spark: SparkSession, warehouse: Warehouse, lake: str) ->
             waiting.discard(run_id)
 
 
-def _utc(t: datetime) -> datetime:
-    return t.replace(tzinfo=timezone.utc) if t.tzinfo is None else t
-
-
 def warehouse_run(
     spark: SparkSession,
     bills: DataFrame,
@@ -265,17 +262,17 @@ def monthly_backfill(spark: SparkSession, bills: DataFrame, warehouse: Warehouse
     mark = read_mark(spark, warehouse.items)
     at = run_time()
     staged = f"{lake}/stage/backfill_source/{new_run_id(at)}"
-    extract_changed(bills, mark, at).withColumn("month", F.date_format("updated_at", "yyyyMM")).write.partitionBy(
+    extract_changed(bills, mark, at).withColumn("month", F.date_format(utc_day("updated_at"), "yyyyMM")).write.partitionBy(
         "month"
     ).parquet(staged)
     pending = spark.read.schema(StructType(RAW_SCHEMA.fields + [StructField("month", StringType())])).parquet(staged)
-    span = pending.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
-    if span["lo"] is None:
+    oldest, newest = instants(pending, F.min("updated_at"), F.max("updated_at"))
+    if oldest is None or newest is None:
         return read_table(spark, warehouse.items, LINE_SCHEMA)
-    for start in month_starts(_utc(span["lo"]), _utc(span["hi"])):
+    for start in month_starts(oldest, newest):
         run_id = f"{start.strftime('month-%Y%m')}-{new_run_id()}"
         end = next_month(start)
-        first_month = (_utc(mark) if mark is not None else start).strftime("%Y%m")
+        first_month = (mark or start).strftime("%Y%m")
         source = pending.where(
             (F.col("month") >= first_month) & (F.col("month") <= start.strftime("%Y%m"))
             & (F.col("updated_at") < F.lit(end))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -62,12 +63,16 @@ def test_forecast_uses_the_weeks_a_store_has(spark):
     from spendflow.operators.models import store_spend_forecast
 
     rows = spark.sql("""
-        SELECT 1 AS store_id, date_add(DATE'2024-01-01', CAST(id AS INT)) AS date, 70.0D AS total FROM range(21)
-        UNION ALL SELECT 2, date_add(DATE'2024-01-01', CAST(id AS INT)), IF(id < 70, 100.0D, 20.0D) FROM range(140)
-        UNION ALL SELECT 3, DATE'2024-01-01', 5.0D""")
-    got = {}
+        SELECT 1 AS store_id, date_sub(DATE'2024-05-19', CAST(id AS INT)) AS date, 70.0D AS total FROM range(21)
+        UNION ALL SELECT 2, date_sub(DATE'2024-05-19', CAST(id AS INT)), IF(id < 70, 20.0D, 100.0D) FROM range(140)
+        UNION ALL SELECT 3, DATE'2024-05-19', 5.0D
+        UNION ALL SELECT 4, date_sub(DATE'2024-05-05', CAST(id AS INT)), 70.0D FROM range(140)""")
+    got, days = {}, set()
     for r in store_spend_forecast(rows).collect():
         got.setdefault(r.store_id, []).append(r.forecast)
+        days.add(r.date)
+    assert days == {date(2024, 5, 20 + i) for i in range(7)}  # the same week for all stores, also those gone quiet
+    assert all(0 < x < 70 for x in got[4])
     assert all(len(v) == 7 for v in got.values())
     assert all(math.isclose(x, 70) for x in got[1]) and all(math.isclose(x, 5) for x in got[3])
     fall = 0.5 ** (1 / 8)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 import pytest
@@ -18,7 +19,7 @@ def test_first_run_then_rerun_appends_nothing(spark, scratch):
     bills = bills_frame(spark)
     lines, _ = jobs.warehouse_run(spark, bills, wh, scratch)
     assert lines.count() == 18
-    assert jobs.read_mark(spark, wh.items) == datetime(2021, 10, 1, 0, 22)
+    assert jobs.read_mark(spark, wh.items) == datetime(2021, 10, 1, 0, 22, tzinfo=timezone.utc)
     again, _ = jobs.warehouse_run(spark, bills, wh, scratch)
     assert again.count() == 0
     assert read_table(spark, wh.items, LINE_SCHEMA).count() == 18
@@ -63,7 +64,17 @@ def test_catch_up_loads_each_run_once_and_resumes(spark, scratch):
     assert jobs.catch_up_archived_runs(spark, archive, table, scratch).count() == 7
 
 
-def test_monthly_backfill_loads_every_line_once(spark, scratch):
+@pytest.fixture(params=["UTC", "Asia/Bangkok"])
+def driver_zone(request, monkeypatch):
+    """Runs a test with the driver's clock in a time zone."""
+    monkeypatch.setenv("TZ", request.param)
+    time.tzset()
+    yield request.param
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_monthly_backfill_loads_every_line_once(spark, scratch, driver_zone):
     wh = jobs.Warehouse(f"{scratch}/items", f"{scratch}/daily")
     moved = [r[:15] + (datetime(2021, 9 + (r[0] % 3), 1 + r[0], tzinfo=timezone.utc),) + r[16:] for r in ROWS]
     items = jobs.monthly_backfill(spark, bills_frame(spark, moved), wh, scratch)
