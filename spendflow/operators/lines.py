@@ -33,12 +33,6 @@ def run_time() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def stamp(df: DataFrame, name: str, at: datetime | None = None) -> DataFrame:
-    """Add a constant run-time column (extract, transform or process time)."""
-    value = F.lit(at if at is not None else run_time()).cast("timestamp")
-    return df.withColumn(name, value)
-
-
 def _case(kind: Column, items: Column, empty: Column, unreadable: Column) -> Column:
     return F.when(kind == _ITEMS, items).when(kind == _EMPTY, empty).otherwise(unreadable)
 
@@ -139,6 +133,7 @@ def bill_lines(
     missing_unit: str = "",
     parse_dates: bool = True,
     line_numbers: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Lines of the application bills the warehouse should load.
 
@@ -146,7 +141,7 @@ def bill_lines(
     expands their items.
     """
     loadable = eligible_bills(bills).where(F.col("updated_at").isNotNull())
-    return staged_lines(loadable, at, missing_unit, parse_dates, line_numbers)
+    return staged_lines(loadable, at, missing_unit, parse_dates, line_numbers, carry)
 
 
 def clean_bill_dates(bills: DataFrame) -> DataFrame:

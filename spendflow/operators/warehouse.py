@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendflow.functions.items import items_readable, json_number, parse_items
@@ -18,7 +18,7 @@ from spendflow.operators.filters import drop_placeholder_dates, eligible_bills,
 from spendflow.operators.incremental import instants
 from spendflow.operators.lines import staged_lines
 from spendflow.operators.outcome import daily_outcome
-from spendflow.schemas import ARCHIVE_COLUMNS, DAILY_COLUMNS, LINE_COLUMNS, OUTCOME_COLUMNS
+from spendflow.schemas import ARCHIVE_COLUMNS, BILL_COLUMNS, DAILY_COLUMNS, LINE_COLUMNS, OUTCOME_COLUMNS, RAW_COLUMNS
 
 RECONCILE_TOLERANCE = 0.01
 RESTATEMENT_TOLERANCE = 0.005
@@ -36,6 +36,38 @@ def latest_bill_versions(archive: DataFrame) -> DataFrame:
     return archive.groupBy("id").agg(best).select(*[F.col(f"_v.{c}").alias(c) for c in ARCHIVE_COLUMNS])
 
 
+def _newest_extracts(archive: DataFrame) -> DataFrame:
+    """One row per version of a bill, its ``id`` and ``updated_at``: the one extracted last."""
+    rest = [c for c in ARCHIVE_COLUMNS if c not in ("id", "updated_at", "extract_timestamp")]
+    versions = archive.groupBy("id", "updated_at").agg(F.max(F.struct("extract_timestamp", *rest)).alias("_v"))
+    return versions.select("id", "updated_at", *[F.col(f"_v.{c}").alias(c) for c in ["extract_timestamp", *rest]])
+
+
+def bill_version_history(archive: DataFrame) -> DataFrame:
+    """Every archived version of every bill, until when it was valid and which columns it changed.
+
+    NULL equals NULL. A NULL issuer on either side is no change, since some runs were
+    written without that column. A bill's first version changes nothing.
+    """
+    order = Window.partitionBy("id").orderBy("updated_at")
+    compared = [c for c in BILL_COLUMNS if c not in ("id", "updated_at")]
+    versions = _newest_extracts(archive).select(
+        *RAW_COLUMNS,
+        F.row_number().over(order).alias("version"),
+        F.lead("updated_at").over(order).alias("valid_to"),
+        F.lag(F.struct(*compared)).over(order).alias("_before"),
+    )
+
+    def differs(name: str):
+        before = F.col(f"_before.{name}")
+        known = before.isNotNull() & F.col(name).isNotNull() if name == "issuer" else F.lit(True)
+        return F.when(known & ~before.eqNullSafe(F.col(name)), name)
+
+    names = F.array_compact(F.array(*[differs(c) for c in compared]))
+    changed = F.when(F.col("version") > 1, names).otherwise(F.array().cast("array<string>"))
+    return versions.select(*RAW_COLUMNS, "version", "valid_to", changed.alias("changed"))
+
+
 def upsert_lines(items: DataFrame, source_lines: DataFrame) -> DataFrame:
     """Replace every line of each bill present in ``source_lines`` by the source lines.
 
@@ -159,9 +191,7 @@ def restated_store_days(archive: DataFrame) -> DataFrame:
     Only bills with two or more versions count; a version is the latest
     extract of one ``(id, updated_at)``.
     """
-    rest = [c for c in ARCHIVE_COLUMNS if c not in ("id", "updated_at", "extract_timestamp")]
-    versions = archive.groupBy("id", "updated_at").agg(F.max(F.struct("extract_timestamp", *rest)).alias("_v"))
-    versions = versions.select("id", "updated_at", *[F.col(f"_v.{c}").alias(c) for c in ["extract_timestamp", *rest]])
+    versions = _newest_extracts(archive)
     span = versions.groupBy("id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("updated_at").alias("_old"), F.max("updated_at").alias("_new")
     )

@@ -300,10 +300,11 @@ def retract_deleted_bills(spark: SparkSession, bills: DataFrame, items_table: st
 def write_lines_by_month(lines: DataFrame, path: str) -> str:
     """Write lines partitioned by receipt month (NULL dates in a partition of their own).
 
-    One folder per month lets a month be read alone (partition pruning) or
-    rewritten alone with dynamic partition overwrite.
+    One folder per month lets a month be read or replaced alone. Rows are first gathered
+    by month, large months over several tasks, so a month gets few files.
     """
-    lines.withColumn("month", F.trunc("date", "month")).write.mode("errorifexists").partitionBy("month").parquet(path)
+    by_month = lines.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month")
+    by_month.write.mode("errorifexists").partitionBy("month").parquet(path)
     return path
 
 

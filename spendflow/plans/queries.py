@@ -1,7 +1,7 @@
 """Read-only reports and transforms over the application and warehouse tables.
 
 Each function takes a session and the folder holding the input tables and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a DataFrame; no bill or line rows are collected to the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.functions.items import category_of, items_readable, parse_items
-from spendflow.operators import filters, incremental, lines, models, outcome, profiles, reports, warehouse
+from spendflow.operators import filters, incremental, lines, models, outcome, profiles, reports, trends, warehouse
 from spendflow.schemas import BILL_COLUMNS, LINE_SCHEMA
 from spendflow.sources.lake import read_table
 from spendflow.sources.tables import read_archive, read_bills, read_outcome_daily, read_record_items, table_path
@@ -211,12 +211,6 @@ def latest_bill_versions(spark: SparkSession, data_root: str) -> DataFrame:
     return warehouse.latest_bill_versions(read_archive(spark, data_root))
 
 
-def upsert_bill_items(spark: SparkSession, data_root: str) -> DataFrame:
-    """The item table after merging in the newest archived version of each bill."""
-    source = lines.staged_lines(warehouse.latest_bill_versions(read_archive(spark, data_root)))
-    return warehouse.upsert_lines(read_record_items(spark, data_root), source)
-
-
 def retract_deleted_bills(spark: SparkSession, data_root: str) -> DataFrame:
     """The item table without the lines of soft-deleted bills."""
     return warehouse.retract_deleted(read_record_items(spark, data_root), read_bills(spark, data_root))
@@ -275,3 +269,39 @@ def store_spend_segments(spark: SparkSession, data_root: str) -> DataFrame:
 def store_spend_forecast(spark: SparkSession, data_root: str) -> DataFrame:
     """Each store's forecast daily spend for the week after its last day."""
     return models.store_spend_forecast(_daily(spark, data_root))
+
+
+def bill_version_history(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every archived version of every bill, how long it was valid and what it changed."""
+    return warehouse.bill_version_history(read_archive(spark, data_root))
+
+
+def unusual_store_days(spark: SparkSession, data_root: str) -> DataFrame:
+    """Days on which a store spent far more than in the ninety days before."""
+    return trends.unusual_store_days(_daily(spark, data_root))
+
+
+def monthly_price_change(spark: SparkSession, data_root: str) -> DataFrame:
+    """How prices of the same goods moved from month to month in each category."""
+    return trends.monthly_price_change(_lines(spark, data_root))
+
+
+def missing_regular_expenses(spark: SparkSession, data_root: str) -> DataFrame:
+    """Expenses that a store had three months in a row and then did not enter for a month."""
+    return trends.missing_regular_expenses(_daily(spark, data_root), read_bills(spark, data_root))
+
+
+def spend_entry_delay(spark: SparkSession, data_root: str) -> DataFrame:
+    """How complete a month's spend is after each month of waiting for late entries."""
+    return trends.spend_entry_delay(lines.bill_lines(read_bills(spark, data_root), carry=("created_at",)))
+
+
+def cheaper_suppliers(spark: SparkSession, data_root: str) -> DataFrame:
+    """Goods that a store could have bought cheaper from another supplier in the same month."""
+    return trends.cheaper_suppliers(_lines(spark, data_root))
+
+
+def true_item_costs(spark: SparkSession, data_root: str) -> DataFrame:
+    """Bill lines with their part of the bill's discount, service, transport and VAT."""
+    bills = read_bills(spark, data_root).withColumn("amount_due", F.col("total_price"))
+    return trends.true_item_costs(lines.bill_lines(bills, line_numbers=True, carry=("amount_due",)))

@@ -54,6 +54,12 @@ CHECKED_QUERIES = [
     "frequent_item_names",
     "quarantine_bills",
     "bill_total_mismatch",
+    "bill_version_history",
+    "unusual_store_days",
+    "monthly_price_change",
+    "missing_regular_expenses",
+    "spend_entry_delay",
+    "cheaper_suppliers",
 ]
 
 

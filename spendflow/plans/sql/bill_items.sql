@@ -16,13 +16,13 @@ parsed AS (
     SELECT *,
         CASE WHEN parts.d <> '' THEN
             CAST(try_strptime(printf('%04d-%02d-%02d',
-                CASE WHEN CAST(parts.y AS INTEGER) >= 2400 THEN CAST(parts.y AS INTEGER) - 543 ELSE CAST(parts.y AS INTEGER) END,
+                CASE WHEN TRY_CAST(parts.y AS INTEGER) >= 2400 THEN TRY_CAST(parts.y AS INTEGER) - 543 ELSE TRY_CAST(parts.y AS INTEGER) END,
                 CASE parts.m
                     WHEN 'มกราคม' THEN 1 WHEN 'กุมภาพันธ์' THEN 2 WHEN 'มีนาคม' THEN 3 WHEN 'เมษายน' THEN 4
                     WHEN 'พฤษภาคม' THEN 5 WHEN 'มิถุนายน' THEN 6 WHEN 'กรกฎาคม' THEN 7 WHEN 'กรกฏาคม' THEN 7
                     WHEN 'สิงหาคม' THEN 8 WHEN 'กันยายน' THEN 9 WHEN 'ตุลาคม' THEN 10 WHEN 'พฤศจิกายน' THEN 11
-                    WHEN 'ธันวาคม' THEN 12 ELSE CAST(parts.m AS INTEGER) END,
-                CAST(parts.d AS INTEGER)), '%Y-%m-%d') AS DATE)
+                    WHEN 'ธันวาคม' THEN 12 ELSE TRY_CAST(parts.m AS INTEGER) END,
+                TRY_CAST(parts.d AS INTEGER)), '%Y-%m-%d') AS DATE)
         END AS bill_date,
         CASE
             WHEN items IS NULL OR NOT json_valid(items) THEN 'unreadable'

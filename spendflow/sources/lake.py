@@ -48,11 +48,6 @@ def read_stage(spark: SparkSession, *paths: str, schema: StructType | None = Non
     return conform(df, schema) if schema is not None else df
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    """True when the table folder exists."""
-    return fs.exists(spark, table)
-
-
 def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """Read an append-only table, base files and all published loads, with its schema.
 
@@ -60,15 +55,32 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     """
     if not fs.exists(spark, table):
         return spark.createDataFrame([], schema)
-    paths, snapshots = [table], _snapshots(spark, table)
-    if snapshots:
-        newest = f"{table.rstrip('/')}/{snapshots[-1]}"
-        included = set(fs.list_names(spark, f"{newest}/{INCLUDED_DIR}"))
-        paths = [newest, *[load_path(table, i) for i in loaded_ids(spark, table) if i not in included]]
+    paths = _current(spark, table) or [table]
     df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
     return conform(df, schema)
 
 
+def _current(spark: SparkSession, table: str) -> list[str]:
+    """The newest snapshot and the loads since; nothing for a table that was never changed."""
+    snapshots = _snapshots(spark, table)
+    if not snapshots:
+        return []
+    newest = f"{table.rstrip('/')}/{snapshots[-1]}"
+    included = set(fs.list_names(spark, f"{newest}/{INCLUDED_DIR}"))
+    return [newest, *[load_path(table, i) for i in loaded_ids(spark, table) if i not in included]]
+
+
+def superseded(spark: SparkSession, table: str) -> list[str]:
+    """Files and folders of a table that hold earlier states only and that no reader needs any more.
+
+    They are safe to delete once no running job reads the table, except for the names of
+    loads: an emptied ``load-`` folder must stay, since it shows that the load was made.
+    """
+    current = _current(spark, table)
+    everything = [f"{table.rstrip('/')}/{name}" for name in fs.list_names(spark, table)]
+    return [path for path in everything if current and path not in current]
+
+
 def _snapshots(spark: SparkSession, table: str) -> list[str]:
     return [n for n in fs.list_names(spark, table) if n.startswith(SNAPSHOT_PREFIX)]
 
