@@ -2,10 +2,11 @@
 
 Detected values are replaced by made-up ones of the same kind: an address stays
 an address, a card number keeps a valid check digit, a titled name keeps its
-title's gender and its script. A value's surrogate comes from a keyed digest, so
-one value has one surrogate in the whole corpus and coreference survives. No two
-values share a surrogate and none is a value of the corpus: those that clash are
-drawn again until all differ.
+title's gender and its script. A surrogate comes from a keyed digest of what the value
+stands for, not of how it is written: two spellings of a phone number get the same
+digits, a secret the same surrogate behind any label, and a surname stays the same with
+and without a first name. No two of them share a surrogate and none is a value of the
+corpus: those that clash are drawn again, a little longer, until all differ.
 """
 
 from __future__ import annotations
@@ -43,35 +44,72 @@ def _draw(key: str, seed: Column, attempt: Column, place: Column, choices: int)
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % choices
 
 
-def _redrawn(text: Column, key: str, seed: Column, attempt: Column) -> Column:
-    """The text with every ASCII letter and digit replaced by one of its class."""
+def _redrawn(text: Column, key: str, seed: Column, attempt: Column, whole: bool = False) -> Column:
+    """The text with every ASCII letter and digit replaced by one of its class; ``whole`` gives letters for all else."""
 
     def one(c: Column, i: Column) -> Column:
         def of(base: int, n: int) -> Column:
             return F.char(_draw(key, seed, attempt, i, n) + base)
 
-        return F.when(c.rlike("^[0-9]$"), of(48, 10)).when(c.rlike("^[a-z]$"), of(97, 26)).when(c.rlike("^[A-Z]$"), of(65, 26)).otherwise(c)
+        kept = of(97, 26) if whole else c
+        return F.when(c.rlike("^[0-9]$"), of(48, 10)).when(c.rlike("^[a-z]$"), of(97, 26)).when(c.rlike("^[A-Z]$"), of(65, 26)).otherwise(kept)
 
-    return F.array_join(F.transform(F.split(text, ""), one), "")
+    return F.when(text == "", "").otherwise(F.array_join(F.transform(F.split(text, ""), one), ""))
 
 
-def surrogate(value: Column, attempt: Column, key: str) -> Column:
-    """The ``attempt``-th surrogate of a detected value."""
+def _longer(key: str, seed: Column, attempt: Column) -> Column:
+    """As many letters as there were attempts, so that every attempt gives a new value."""
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("longer"), seed), 256)
+    return F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), attempt)
+
+
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _renumbered(value: Column, key: str, seed: Column, attempt: Column, kept: Column) -> Column:
+    """The value with new digits after the first ``kept`` ones; a digit depends on its place among the digits."""
+
+    def one(c: Column, i: Column) -> Column:
+        place = F.length(_digits(F.substring(value, F.lit(1), i)))
+        return F.when(c.rlike("^[0-9]$") & (place >= kept), _draw(key, seed, attempt, place, 10).cast("string")).otherwise(c)
+
+    return F.array_join(F.transform(F.split(value, ""), one), "")
+
+
+def _is(value: Column, *kinds: str) -> Column:
+    return value.rlike("^(?:" + "|".join(f"(?:{KINDS[kind]})" for kind in kinds) + ")$")
+
+
+def _after(value: Column, start: str) -> Column:
+    return F.substring(value, F.length(F.regexp_extract(value, start, 0)) + 1, F.length(value))
+
 
-    def kind(name: str) -> Column:
-        return value.rlike(f"^(?:{KINDS[name]})$")
+TITLE, SECRET_START = "^[^ ]+ ", f"^(?:AKIA|{LABEL})"
 
-    domain, local = F.substring_index(value, "@", -1), F.substring_index(value, "@", 1)
+
+def meaning(value: Column) -> Column:
+    """What a detected value stands for: the address, the secret without its label, the digits or the name without its title."""
+    return (
+        F.when(_is(value, "email"), F.lower(value)).when(_is(value, "secret"), _after(value, SECRET_START))
+        .when(_is(value, "ip"), value).when(_is(value, "woman", "man"), _after(value, TITLE)).otherwise(_digits(value))
+    )
+
+
+def surrogate(value: Column, attempt: Column, key: str) -> Column:
+    """The ``attempt``-th surrogate of a detected value."""
+    seed = meaning(value)
+    domain, local = F.lower(F.substring_index(value, "@", -1)), F.substring_index(value, "@", 1)
     top = F.substring_index(domain, ".", -1)
     host = F.substring(domain, F.lit(1), F.length(domain) - F.length(top))
-    email = F.concat(_redrawn(local, key, value, attempt), F.lit("@"), _redrawn(host, key, domain, F.lit(0)), top)
+    longer = _longer(key, seed, attempt)
+    email = F.concat(_redrawn(local, key, seed, attempt), longer, F.lit("@"), _redrawn(host, key, domain, F.lit(0)), top)
 
-    label = F.regexp_extract(value, f"^(?:AKIA|{LABEL})", 0)
-    secret = F.concat(label, _redrawn(F.substring(value, F.length(label) + 1, F.length(value)), key, value, attempt))
+    secret = F.concat(F.regexp_extract(value, SECRET_START, 0), _redrawn(seed, key, seed, attempt, whole=True), longer)
 
     # The first two digits stay, since they tell the issuer and with it the length. From the right, every other digit counts double.
-    drawn = F.concat(F.substring(value, 1, 2), _redrawn(F.substring(value, F.lit(3), F.length(value) - 3), key, value, attempt))
-    digits = F.split(F.reverse(F.regexp_replace(drawn, "[^0-9]", "")), "")
+    drawn = _renumbered(F.substring(value, F.lit(1), F.length(value) - 1), key, seed, attempt, F.lit(2))
+    digits = F.split(F.reverse(_digits(drawn)), "")
 
     def doubled(d: Column, i: Column) -> Column:
         twice = F.coalesce(d.try_cast("int"), F.lit(0)) * F.when(i % 2 == 0, 2).otherwise(1)
@@ -80,41 +118,53 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     card = F.concat(drawn, ((10 - F.aggregate(F.transform(digits, doubled), F.lit(0), lambda a, b: a + b) % 10) % 10).cast("string"))
     ip = F.array_join(F.transform(F.split(value, "\\."), lambda o, i: (_draw(key, value, attempt, i, 254) + 1).cast("string")), ".")
 
-    country = F.regexp_extract(value, "^\\+[0-9]{1,3}", 0)
-    number = F.concat(country, _redrawn(F.substring(value, F.length(country) + 1, F.length(value)), key, value, attempt))
+    # A country code keeps its first digits.
+    number = _renumbered(value, key, seed, attempt, F.when(value.startswith("+") & (attempt < 9), 2).otherwise(0))
 
-    title = F.regexp_extract(value, "^[^ ]+ ", 0)
     cyrillic = value.rlike("\\p{IsCyrillic}$")
+    surname, first = F.substring_index(seed, " ", -1), F.substring_index(seed, " ", 1)
 
-    def name(script: str, end: str) -> Column:
+    def word(source: Column, script: str, length: Column) -> Column:
         parts = F.array(*map(F.lit, SYLLABLES[script]))
-        chosen = F.transform(F.sequence(F.lit(1), 3 + attempt), lambda i: F.get(parts, _draw(key, value, attempt, i, 16).cast("int")))
-        return F.concat(title, F.initcap(F.concat(F.array_join(chosen, ""), F.lit(end))))
+        chosen = F.transform(F.sequence(F.lit(1), length), lambda i: F.get(parts, _draw(key, source, attempt, i, 16).cast("int")))
+        return F.array_join(chosen, "")
+
+    def name(script: str, end: str) -> Column:
+        given = F.when(surname != seed, F.concat(F.initcap(F.concat(word(first, script, F.lit(2)), F.lit(end))), F.lit(" "))).otherwise("")
+        return F.concat(F.regexp_extract(value, TITLE, 0), given, F.initcap(word(surname, script, 5 + attempt)))
 
     woman = F.when(cyrillic, name("cyrillic", "на")).otherwise(name("latin", "na"))
     man = F.when(cyrillic, name("cyrillic", "н")).otherwise(name("latin", "n"))
     return (
-        F.when(kind("email"), email).when(kind("secret"), secret).when(kind("card"), card).when(kind("ip"), ip)
-        .when(kind("woman"), woman).when(kind("man"), man).otherwise(number)
+        F.when(_is(value, "email"), email).when(_is(value, "secret"), secret).when(_is(value, "card"), card).when(_is(value, "ip"), ip)
+        .when(_is(value, "woman"), woman).when(_is(value, "man"), man).otherwise(number)
     )
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
-    """``value, surrogate`` for distinct values, all surrogates distinct and new to the corpus.
+    """``value, surrogate`` for distinct values; surrogates of different meaning differ and are new to the corpus.
 
-    Of values that draw the same surrogate the smallest keeps it and the others draw again.
+    Of meanings that draw the same surrogate the smallest keeps it and the others draw again.
     """
-    drawn = staged(values.select("value", F.lit(0).alias("attempt"), surrogate(F.col("value"), F.lit(0), key).alias("surrogate")), "surrogates")
+    meant = staged(values.select("value", meaning(F.col("value")).alias("meaning")), "meanings")
+
+    def draw(rows: DataFrame) -> DataFrame:
+        return rows.select("meaning", "value", "attempt", meaning(surrogate(F.col("value"), F.col("attempt"), key)).alias("drawn"))
+
+    examples = meant.groupBy("meaning").agg(F.min("value").alias("value")).withColumn("attempt", F.lit(0))
+    drawn = staged(draw(examples), "surrogates")
     while True:
-        holder = drawn.groupBy("surrogate").agg(F.min("value").alias("holder"))
-        taken = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-        judged = drawn.join(holder, "surrogate").join(taken, "surrogate", "left")
-        judged = staged(judged.select("value", "attempt", "surrogate", (F.coalesce("real", F.lit(False)) | (F.col("holder") != F.col("value"))).alias("again")), "surrogates")
+        holder = drawn.groupBy("drawn").agg(F.min("meaning").alias("holder"))
+        taken = drawn.select(F.col("meaning").alias("drawn"), F.lit(True).alias("real"))
+        judged = drawn.join(holder, "drawn").join(taken, "drawn", "left")
+        again = F.coalesce("real", F.lit(False)) | (F.col("holder") != F.col("meaning"))
+        judged = staged(judged.select("meaning", "value", "attempt", "drawn", again.alias("again")), "surrogates")
         if judged.where("again").isEmpty():
-            return judged.select("value", "surrogate")
-        more = judged.where("again").select("value", (F.col("attempt") + 1).alias("attempt"))
-        more = more.select("value", "attempt", surrogate(F.col("value"), F.col("attempt"), key).alias("surrogate"))
-        drawn = staged(judged.where("NOT again").select("value", "attempt", "surrogate").unionByName(more), "surrogates")
+            break
+        more = draw(judged.where("again").withColumn("attempt", F.col("attempt") + 1))
+        drawn = staged(judged.where("NOT again").drop("again").unionByName(more), "surrogates")
+    settled = meant.join(judged.select("meaning", "attempt"), "meaning")
+    return settled.select("value", surrogate(F.col("value"), F.col("attempt"), key).alias("surrogate"))
 
 
 def holds_personal_data(text: Column) -> Column:
@@ -133,6 +183,8 @@ def holds_personal_data(text: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``; rows without personal data are passed on unread by any shuffle.
 
+    A full name that a document gives with a title is also replaced where it stands
+    without. Repeated rows get the same surrogates, and an empty table stays empty.
     Null texts stay null. ``n_chars``, if there is one, is counted anew where a text changed.
     """
     has = holds_personal_data(F.col("text"))
@@ -144,7 +196,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rows = docs.where(has).join(maps, F.col("doc_id").eqNullSafe(F.col("_doc")))
     new = F.transform(found, lambda v: F.try_element_at(F.col("_map"), v))
     pieces = F.zip_with(F.split("text", ENTITY), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    rows = rows.withColumn("text", F.array_join(pieces, ""))
+    full_names = F.filter(F.map_entries("_map"), lambda e: _is(e["key"], "woman", "man") & _after(e["key"], TITLE).contains(" "))
+    untitled = F.aggregate(
+        full_names, F.array_join(pieces, ""),
+        lambda text, e: F.replace(text, _after(e["key"], TITLE), _after(e["value"], TITLE)),
+    )
+    rows = rows.withColumn("text", untitled)
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.where(~has).unionByName(rows.select(*docs.columns))
