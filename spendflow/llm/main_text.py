@@ -18,6 +18,7 @@ import re
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,57 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements inside a line of text; all others begin and end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CONTENT, BOILERPLATE = {"article", "main"}, {"nav", "footer", "aside", "header", "menu", "dialog"}
-# Words in class names, ids and roles that mark boilerplate.
+# Elements that a page's head may hold.
+HEAD = {"head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
+# Class names, ids and roles that mark boilerplate.
 BOILERPLATE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 TIE = 1.5  # price of parting two neighbours under one parent
 
 
+class Place(NamedTuple):
+    """A block-level element and what it takes over from those around it."""
+
+    number: int
+    parent: int
+    depth: int
+    marks: frozenset[str]  # what the classifier sees of all elements around a block
+    side: str | None  # the side that the innermost marked element puts a block on
+
+
+class Block(NamedTuple):
+    text: str
+    place: Place
+    links: float  # share of the text that is in links
+    shared: int  # how many elements hold both this block and the one before
+
+
+def kind_of(name: str) -> str:
+    """The last word of a compound name, what it is: ``footer`` for ``site-footer``; the whole of ``has-sidebar``."""
+    first, *rest = re.split("[-_]+", name)
+    return name if first in ("has", "with", "no", "without", "is") or not rest else rest[-1]
+
+
+def placed(number: int, around: Place, tag: str, names: set[str]) -> Place:
+    """The place inside element ``tag`` with these class names, ids and roles."""
+    framed = tag in BOILERPLATE or bool(names & BOILERPLATE_NAMES)
+    marks = {f"in {tag}"} if tag in CONTENT | BOILERPLATE else set()
+    marks |= {"named boilerplate"} if names & BOILERPLATE_NAMES else set()
+    marks |= {"named content"} if names & CONTENT_NAMES else set()
+    side = "boilerplate" if framed else "content" if tag in CONTENT else around.side
+    return Place(number, around.number, around.depth + 1, around.marks | marks if marks else around.marks, side)
+
+
 class Blocks(HTMLParser):
-    """Collects ``(text, path, share of text in links)`` per block, the path as (number, name) pairs."""
+    """Collects the text blocks of a page; work and memory grow with the page, however deep it nests."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open, self.found, self.text, self.linked, self.count = [], [], [], 0, 0
+        self.open: list[tuple[str, Place]] = []
+        self.inside: Counter[str] = Counter()  # open elements by name
+        self.place = Place(0, 0, 0, frozenset(), None)
+        self.outermost, self.shared, self.count = self.place, 0, 0
+        self.found, self.text, self.linked, self.skipped = [], [], 0, 0
         self.feed(html)
         self.close()
         self.end_block()
@@ -50,31 +90,46 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.found.append((text, tuple(x for x in self.open if x[1] not in INLINE), self.linked / len(text)))
+            self.found.append(Block(text, self.place, self.linked / len(text), self.shared))
+            self.shared = self.place.depth
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
+        if tag not in HEAD:  # anything else ends the head, whether it was closed or not
+            self.drop("head", set())
         if tag not in INLINE:
             self.end_block()
             if tag == "p" or tag == "li":  # the next one ends the one before
                 self.drop(tag, {"ul", "ol", "div", "article", "section", "td"})
         if tag not in VOID:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            self.count += 1
-            self.open.append((self.count, tag, frozenset(re.findall(r"[a-z]+", names.lower()))))
+            if tag not in INLINE:
+                self.count += 1
+                names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")) if tag not in ("html", "body") else ""
+                self.place = placed(self.count, self.place, tag, {n for name in names.lower().split() for n in (name, kind_of(name))})
+            self.open.append((tag, self.place))
+            self.inside[tag] += 1
+            self.skipped += tag in SKIPPED
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def drop(self, tag: str, until: set[str]) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][1] == tag:
-                del self.open[k:]
-                return
-            if self.open[k][1] in until:
+        """Close the innermost element of this name with all it holds, unless one of ``until`` stands between."""
+        if not self.inside[tag]:
+            return
+        keep = len(self.open) - 1
+        while self.open[keep][0] != tag:
+            if self.open[keep][0] in until:
                 return
+            keep -= 1
+        for closed, _ in self.open[keep:]:
+            self.inside[closed] -= 1
+            self.skipped -= closed in SKIPPED
+        del self.open[keep:]
+        self.place = self.open[-1][1] if self.open else self.outermost
+        self.shared = min(self.shared, self.place.depth)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -82,29 +137,16 @@ class Blocks(HTMLParser):
         self.drop(tag, set())
 
     def handle_data(self, data: str) -> None:
-        if not any(x[1] in SKIPPED for x in self.open):
+        if not self.skipped:
             self.text.append(data)
-            if any(x[1] == "a" for x in self.open):
+            if self.inside["a"]:
                 self.linked += len(data.strip())
 
 
-def traits(text: str, path: tuple, links: float) -> list[str]:
+def traits(block: Block) -> list[str]:
     """What the classifier sees of a block."""
-    names = set().union(*(x[2] for x in path)) if path else set()
-    tags = {x[1] for x in path}
-    out = [f"length {min(len(text) // 40, 5)}", f"links {round(links * 4)}", f"stops {min(len(re.findall(r'[.!?]', text)), 3)}"]
-    out += [f"in {t}" for t in sorted(tags & (CONTENT | BOILERPLATE))]
-    return out + ["named boilerplate"] * bool(names & BOILERPLATE_NAMES) + ["named content"] * bool(names & CONTENT_NAMES)
-
-
-def marked(path: tuple) -> str | None:
-    """The side that a page's own elements put a block on."""
-    for x in reversed(path):
-        if x[1] in BOILERPLATE or x[2] & BOILERPLATE_NAMES:
-            return "boilerplate"
-        if x[1] in CONTENT:
-            return "content"
-    return None
+    stops = min(len(re.findall(r"[.!?]", block.text)), 3)
+    return [f"length {min(len(block.text) // 40, 5)}", f"links {round(block.links * 4)}", f"stops {stops}", *sorted(block.place.marks)]
 
 
 def learn(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
@@ -115,7 +157,7 @@ def learn(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            seen = Counter((t, side) for html in frame["html"] for b in Blocks(html or "").found if (side := marked(b[1])) for t in traits(*b))
+            seen = Counter((t, side) for html in frame["html"] for b in Blocks(html or "").found if (side := b.place.side) for t in traits(b))
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["trait", "side", "n"]).astype({"n": "int64"})
 
     ids = pages.where("page_id IS NOT NULL").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
@@ -163,7 +205,7 @@ def cut(gains: list[float], ties: dict[int, dict[int, float]]) -> set[int]:
                             break
                         queue.append(y)
             if goal is None:
-                content |= came.keys()
+                content.update(came)
                 break
             way = [goal]
             while way[-1] != start:
@@ -180,19 +222,18 @@ def cut(gains: list[float], ties: dict[int, dict[int, float]]) -> set[int]:
 def main_text(html: str | None, evidence: dict[str, float]) -> str:
     """The page's content blocks in order, joined by line feeds; empty if there are none."""
     blocks = Blocks(html or "").found
-    gains = [sum(evidence.get(t, 0.0) for t in traits(*b)) for b in blocks]
+    gains = [sum(evidence.get(t, 0.0) for t in traits(b)) for b in blocks]
     ties: dict[int, dict[int, float]] = defaultdict(dict)
     last: dict[int, int] = {}
-    for i, (_, path, _) in enumerate(blocks):
+    for i, block in enumerate(blocks):
         if i:
-            before = blocks[i - 1][1]
-            shared = sum(1 for a, b in zip(path, before) if a[0] == b[0])
-            ties[i][i - 1] = ties[i - 1][i] = TIE * shared / max(len(path), len(before), 1)
-        parent = path[-2][0] if len(path) > 1 else 0
+            deeper = max(block.place.depth, blocks[i - 1].place.depth, 1)
+            ties[i][i - 1] = ties[i - 1][i] = TIE * block.shared / deeper
+        parent = block.place.parent
         if parent in last and last[parent] != i - 1:
             ties[i][last[parent]] = ties[last[parent]][i] = TIE / 2
         last[parent] = i
-    return "\n".join(blocks[i][0] for i in sorted(cut(gains, ties)))
+    return "\n".join(blocks[i].text for i in sorted(cut(gains, ties)))
 
 
 def extract(pages: DataFrame, evidence: dict[str, float]) -> DataFrame:
