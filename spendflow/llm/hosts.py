@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendflow.llm.common import read
+from spendflow.llm.common import read, staged
 
 # Rules by host and path: the verdict for the host, its subdomains and all paths below.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -41,16 +41,25 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits)
 
 
+# A suffix has many owners: this many average domains stand against those seen before it speaks for a new one.
+SUFFIX_STRENGTH = 10.0
+# Labels that countries put before their code for kinds of owners, as in co.uk or go.th.
+OWNERS = "ac|co|com|edu|go|gov|in|mi|ne|net|or|org"
+SUFFIX = rf"(?:(?:{OWNERS})\.[a-z]{{2}}|[^.]*)$"
+
+
 def levels(host: Column) -> dict[str, Column]:
-    """Suffix and registered domain of a host, by its last one and two labels."""
-    return {"suffix": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2)}
+    """The suffix under which a host's owner registered, and the registered domain; a bare suffix is its own domain."""
+    domain = F.regexp_extract(host, rf"(?:^|\.)([^.]+\.{SUFFIX})", 1)
+    return {"suffix": F.regexp_extract(host, rf"(?:^|\.)({SUFFIX})", 1), "domain": F.when(domain == "", host).otherwise(domain)}
 
 
-def _shrunk(counts: DataFrame, key: str, mean: Column) -> DataFrame:
+def _shrunk(counts: DataFrame, key: str, mean: Column, least: float = 0.0) -> DataFrame:
     """Posterior of each ``key`` under a beta prior with the parent's ``mean``.
 
     The prior's strength is a moment estimate: the spread of the children's bad
-    shares beyond what their page counts explain, over all keys of the level.
+    shares beyond what their page counts explain, over all keys of the level. It
+    is never below ``least``.
     """
     df = counts.withColumn("_mean", F.greatest(F.lit(1e-4), F.least(F.lit(1 - 1e-4), mean)))
     noise = F.col("_mean") * (1 - F.col("_mean"))
@@ -58,7 +67,7 @@ def _shrunk(counts: DataFrame, key: str, mean: Column) -> DataFrame:
     # Pearson statistic per key: 1 when counts explain everything, n when pages of a key are alike.
     fit = df.where("n > 1").agg(F.sum(off * F.col("n") / noise - 1).alias("over"), F.sum(F.col("n") - 1).alias("free"))
     share = F.greatest(F.lit(0.001), F.least(F.lit(0.999), F.coalesce(F.col("over") / F.col("free"), F.lit(0.5))))
-    df = df.crossJoin(F.broadcast(fit.select((1 / share - 1).alias("_strength"))))  # one row
+    df = df.crossJoin(F.broadcast(fit.select(F.greatest(1 / share - 1, F.lit(least)).alias("_strength"))))  # one row
     a, b = F.col("bad") + F.col("_mean") * F.col("_strength"), F.col("n") - F.col("bad") + (1 - F.col("_mean")) * F.col("_strength")
     return df.withColumns({"alpha": a, "beta": b}).withColumn(f"{key}_mean", a / (a + b)).drop("_mean", "_strength")
 
@@ -78,17 +87,18 @@ def reputations(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     them with labelled pages; it is null where none has any.
     """
     known = outcomes.where("bad IS NOT NULL AND host <> ''")
-    by_host = known.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).withColumns(levels(F.col("host")))
+    by_host = known.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    by_host = staged(by_host.withColumns(levels(F.col("host"))), "host-outcomes")
     by_domain = by_host.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    by_suffix = by_domain.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    # Domains have owners of their own, so each counts once in its suffix, whatever its number of pages.
+    by_suffix = by_domain.groupBy("suffix").agg(F.count("*").alias("n"), F.sum(F.col("bad") / F.col("n")).alias("bad"))
     whole = by_suffix.agg((F.sum("bad") / F.sum("n")).alias("all_mean"))
-    suffixes = _shrunk(by_suffix.crossJoin(F.broadcast(whole)), "suffix", F.col("all_mean")).select("suffix", "suffix_mean", _lower("suffix_mean").alias("suffix_lower"))
+    suffixes = _shrunk(by_suffix.crossJoin(F.broadcast(whole)), "suffix", F.col("all_mean"), SUFFIX_STRENGTH).select("suffix", "suffix_mean", _lower("suffix_mean").alias("suffix_lower"))
     domains = _shrunk(by_domain.join(suffixes, "suffix"), "domain", F.col("suffix_mean")).select("domain", "domain_mean", _lower("domain_mean").alias("domain_lower"))
     labelled = _shrunk(by_host.join(domains, "domain"), "host", F.col("domain_mean")).select("host", _lower("host_mean").alias("host_lower"))
     rows = hosts.withColumns(levels(F.col("host"))).join(labelled, "host", "left")
     rows = rows.join(domains.select("domain", "domain_lower"), "domain", "left")
-    # Suffixes are few and some hold most hosts, so hosts are not dealt out by them.
-    rows = rows.join(F.broadcast(suffixes.select("suffix", "suffix_lower")), "suffix", "left")
+    rows = rows.join(suffixes.select("suffix", "suffix_lower"), "suffix", "left")
     return rows.select("host", F.coalesce("host_lower", "domain_lower", "suffix_lower").alias("lower"))
 
 
