@@ -96,9 +96,11 @@ def meaning(value: Column) -> Column:
     )
 
 
-def surrogate(value: Column, attempt: Column, key: str) -> Column:
-    """The ``attempt``-th surrogate of a detected value."""
-    seed = meaning(value)
+def surrogate(value: Column, seed: Column, attempt: Column, key: str) -> Column:
+    """The ``attempt``-th surrogate of a detected value with the meaning ``seed``.
+
+    They stand in many places of the result, so they should be plain columns.
+    """
     domain, local = F.lower(F.substring_index(value, "@", -1)), F.substring_index(value, "@", 1)
     top = F.substring_index(domain, ".", -1)
     host = F.substring(domain, F.lit(1), F.length(domain) - F.length(top))
@@ -149,7 +151,8 @@ def assign(values: DataFrame, key: str) -> DataFrame:
     meant = staged(values.select("value", meaning(F.col("value")).alias("meaning")), "meanings")
 
     def draw(rows: DataFrame) -> DataFrame:
-        return rows.select("meaning", "value", "attempt", meaning(surrogate(F.col("value"), F.col("attempt"), key)).alias("drawn"))
+        new = surrogate(F.col("value"), F.col("meaning"), F.col("attempt"), key)
+        return rows.withColumn("new", new).select("meaning", "value", "attempt", meaning(F.col("new")).alias("drawn"))
 
     examples = meant.groupBy("meaning").agg(F.min("value").alias("value")).withColumn("attempt", F.lit(0))
     drawn = staged(draw(examples), "surrogates")
@@ -164,7 +167,8 @@ def assign(values: DataFrame, key: str) -> DataFrame:
         more = draw(judged.where("again").withColumn("attempt", F.col("attempt") + 1))
         drawn = staged(judged.where("NOT again").drop("again").unionByName(more), "surrogates")
     settled = meant.join(judged.select("meaning", "attempt"), "meaning")
-    return settled.select("value", surrogate(F.col("value"), F.col("attempt"), key).alias("surrogate"))
+    new = surrogate(F.col("value"), F.col("meaning"), F.col("attempt"), key)
+    return staged(settled.select("value", new.alias("surrogate")), "surrogates")
 
 
 def holds_personal_data(text: Column) -> Column:
