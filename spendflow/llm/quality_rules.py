@@ -5,8 +5,12 @@ of its language's function words. A language's reference is the mean histogram
 of all its documents that pass the repetition limits, so it follows the corpus
 without a word count over it. A document is dropped when the Jensen-Shannon
 distance (base 2, 0 to 1) of either histogram from its reference is too large.
-Texts too short for a stable histogram skip that test, and so do languages
-without a function-word list.
+
+Chance alone moves a histogram of n words from its source by an amount that falls
+as 1/n, so the limits fall with the length of a text. Texts too short for a stable
+histogram skip both tests. Languages without a function-word list skip the second.
+Documents with no language, or one with few documents, are compared with all
+documents, in coarser classes that do not depend on the script.
 """
 
 from __future__ import annotations
@@ -24,8 +28,11 @@ FUNCTION_WORDS = {
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par", "sur", "au", "pas", "avec"],
 }
 # Character classes, counted in this order; each takes what the earlier ones left.
-CLASSES = ["\\p{Ll}+", "\\p{Lu}+", "[.,;:'\"?()-]+", "\\p{Nd}+", "\\p{L}+"]
+CLASSES = ["\\p{Ll}+", "\\p{Lu}+", "[.,;:'\"?()-]+", "\\p{Nd}+", "[\\p{L}\\p{M}]+"]
 WINDOW = 8  # words in a repeated passage
+# Distance limits: what texts may differ in themselves, what chance adds times the number of words, and the most.
+CLASS_LIMIT = (0.02, 3.0, 0.08)
+WORD_LIMIT = (0.02, 9.5, 0.12)
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -113,25 +120,38 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.aggregate(F.zip_with(p, q, lambda a, b: term(a, b) + term(b, a)), F.lit(0.0), lambda a, b: a + b) / 2
 
 
-def judge(docs: DataFrame, max_class_distance: float = 0.08, max_word_distance: float = 0.12, min_words: int = 50) -> DataFrame:
+def limit(n_words: Column, base: float, noise: float, most: float) -> Column:
+    """The largest distance that a good text of so many words may have."""
+    return F.least(F.lit(most), base + noise / n_words)
+
+
+def judge(docs: DataFrame, min_words: int = 50, min_documents: int = 30) -> DataFrame:
     """One row per document with its measures, distances and the verdict ``kept``.
 
     ``base_failed`` marks fewer than 20 words or more than 30 % repeated words.
     Null and empty texts have no words and fail. Rows repeated in ``docs`` are
-    judged alike, each on its own row.
+    judged alike, each on its own row; an empty table gives an empty result.
+    A language needs ``min_documents`` good documents for a reference of its own.
     """
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rows = staged(text_measures(docs).withColumn("base_failed", base), "quality-measures")
-    sizes = {"classes": len(CLASSES) + 1, "common": len(next(iter(FUNCTION_WORDS.values()))) + 1}
-    means = rows.where(~F.col("base_failed") & (F.col("n_words") >= min_words) & F.col("lang").isin(list(FUNCTION_WORDS))).groupBy("lang").agg(
-        *[F.array(*[F.avg(F.get(c, F.lit(i))) for i in range(n)]).alias(f"{c}_mean") for c, n in sizes.items()]
-    )
-    # One row per language with a word list, so the broadcast side has a fixed size.
-    rows = rows.join(F.broadcast(means), "lang", "left")
-    rows = rows.withColumn("class_distance", js_distance(F.col("classes"), F.col("classes_mean")))
+    share = [F.get("classes", F.lit(i)) for i in range(len(CLASSES) + 1)]
+    coarse = F.array(share[0] + share[1] + share[4], share[3], share[2] + share[5])  # letters, digits, all else
+    rows = staged(text_measures(docs).withColumn("base_failed", base).withColumn("coarse", coarse), "quality-measures")
+    good = rows.where(~F.col("base_failed") & (F.col("n_words") >= min_words))
+
+    def mean(column: str, size: int) -> Column:
+        return F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(size)]).alias(f"{column}_mean")
+
+    common = len(next(iter(FUNCTION_WORDS.values()))) + 1
+    means = good.where("lang IS NOT NULL").groupBy("lang").agg(mean("classes", len(share)), mean("common", common), F.count("*").alias("n"))
+    means = staged(means.where(F.col("n") >= min_documents).drop("n"), "quality-references")
+    rows = rows.join(means, "lang", "left").crossJoin(F.broadcast(good.agg(mean("coarse", 3))))  # one row
+    of_all = js_distance(F.col("coarse"), F.col("coarse_mean"))
+    rows = rows.withColumn("class_distance", F.when(F.col("classes_mean").isNull(), of_all).otherwise(js_distance(F.col("classes"), F.col("classes_mean"))))
     rows = rows.withColumn("word_distance", js_distance(F.col("common"), F.col("common_mean")))
-    far = (F.col("n_words") >= min_words) & ((F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance))
-    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
+    n = F.col("n_words")
+    far = (F.col("class_distance") > limit(n, *CLASS_LIMIT)) | F.coalesce(F.col("word_distance") > limit(n, *WORD_LIMIT), F.lit(False))
+    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce((n >= min_words) & far, F.lit(False)))
 
 
 def document_quality(spark: SparkSession, data_root: str) -> DataFrame:
