@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from spendflow.functions.dates import bill_date
 from spendflow.operators.filters import eligible_condition
 from spendflow.operators.lines import bill_lines, run_time, staged_lines
-from spendflow.operators.outcome import pivot_spend, row_total
+from spendflow.operators.outcome import daily_outcome, pivot_spend, row_total
 from spendflow.operators.filters import spend_lines
 from spendflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, BILL_SCHEMA, DAILY_COLUMNS, LINE_SCHEMA, RAW_COLUMNS
 from spendflow.sources import fs
@@ -35,7 +36,7 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType = BILL_SCH
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     """Process everything available now, then stop; a restart resumes from ``checkpoint``."""
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -161,70 +162,74 @@ def stream_item_upsert(spark: SparkSession, landing: str, table: str, checkpoint
     return read_versioned(spark, table, LINE_SCHEMA)
 
 
-def stream_late_bills(spark: SparkSession, landing: str, side_table: str, on_time_table: str, checkpoint: str):
+def stream_late_bills(spark: SparkSession, landing: str, side_table: str, daily_table: str, checkpoint: str) -> DataFrame:
     """Split streamed eligible bills by lateness against their own arrival day.
 
     A bill is late when its receipt day is more than 30 days before the UTC
-    day of its ``updated_at``. Late bills go to a side table; on-time bills'
-    lines go on to the line table that feeds daily spend. Bills whose receipt
-    day cannot be parsed go to neither.
+    day of its ``updated_at``. Late bills go to a side table, which is returned;
+    on-time bills add to the daily spend, a versioned table with one row per
+    store-day. Bills whose receipt day cannot be parsed go to neither.
     """
     bills = read_landing(spark, landing).where(eligible_condition() & F.col("updated_at").isNotNull())
     dated = bills.withColumn("bill_date", bill_date("date"))
     late = F.col("bill_date") < F.date_sub(F.to_date("updated_at"), LATE_AFTER_DAYS)
-    side_schema = StructType([BILL_SCHEMA["id"], BILL_SCHEMA["store_id"], _date_field(), BILL_SCHEMA["updated_at"]])
+    side_schema = StructType([BILL_SCHEMA["id"], BILL_SCHEMA["store_id"], StructField("bill_date", DateType()), BILL_SCHEMA["updated_at"]])
+    spend = [c for c in DAILY_COLUMNS if c not in ("store_id", "date", "process_timestamp")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         batch = batch.where(F.col("bill_date").isNotNull())
         load = f"{stream_id(s, checkpoint)}-batch-{batch_id:08d}"
         append_load(s, batch.where(late).select("id", "store_id", "bill_date", "updated_at"), side_table, load, side_schema)
-        on_time = bill_lines(batch.where(~late).drop("bill_date"))
-        append_load(s, on_time, on_time_table, load, LINE_SCHEMA)
+        added = daily_outcome(bill_lines(batch.where(~late).drop("bill_date")))
+        both = read_versioned(s, daily_table, _daily_schema()).unionByName(added)
+        totals = both.groupBy("store_id", "date").agg(*[F.sum(c).alias(c) for c in spend], F.max("process_timestamp").alias("process_timestamp"))
+        _publish_version(s, totals, daily_table, load, _daily_schema())
 
     _run(dated, handle, checkpoint)
     return read_table(spark, side_table, side_schema)
 
 
-def _date_field():
-    from pyspark.sql.types import DateType, StructField
+HOURLY_COUNTS = ["changes", "eligible", "deletes"]
+HOURLY_SCHEMA = StructType([StructField(c, TimestampType()) for c in ("window_start", "window_end")] + [StructField(c, LongType()) for c in HOURLY_COUNTS])
 
-    return StructField("bill_date", DateType())
 
-
-def stream_hourly_changes(spark: SparkSession, landing: str, table: str, checkpoint: str, delay_hours: int = 1):
+def stream_hourly_changes(spark: SparkSession, landing: str, table: str, checkpoint: str, delay_hours: int = 1) -> DataFrame:
     """Bill changes per UTC hour of ``updated_at``, each window written once after it closes.
 
-    Windows close when the watermark (newest change time seen minus
-    ``delay_hours``) passes their end; at the end of a bounded input the
-    windows still open are closed by a final batch over the rows the
-    watermark has not yet passed, so every window appears exactly once.
+    Every batch keeps its counts per hour in a table beside ``table``. A window
+    closes when the batches before had reached ``delay_hours`` past its end; the
+    end of the input closes all others. Nothing is dropped: changes that arrive
+    after their window was written are what :func:`late_changes` returns.
     """
-    schema = StructType.fromJson(
-        {
-            "type": "struct",
-            "fields": [
-                {"name": "window_start", "type": "timestamp", "nullable": True, "metadata": {}},
-                {"name": "window_end", "type": "timestamp", "nullable": True, "metadata": {}},
-                {"name": "changes", "type": "long", "nullable": True, "metadata": {}},
-                {"name": "eligible", "type": "long", "nullable": True, "metadata": {}},
-                {"name": "deletes", "type": "long", "nullable": True, "metadata": {}},
-            ],
-        }
-    )
-    bills = read_landing(spark, landing).where(F.col("updated_at").isNotNull())
-    counted = _hourly(bills.withWatermark("updated_at", f"{delay_hours} hours"))
-    query = _run(counted, _batch_load(table, schema, checkpoint), checkpoint)
-    closed = read_table(spark, table, schema)
-    watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
-    if watermark is None:
-        return closed
-    boundary = F.to_timestamp(F.lit(watermark))
-    landed = spark.read.schema(BILL_SCHEMA).parquet(landing).where(
-        F.col("updated_at").isNotNull() & (F.col("updated_at") >= boundary - F.expr("INTERVAL 1 HOUR"))
-    )
-    still_open = _hourly(landed).where(F.col("window_end") > boundary)
-    return closed.unionByName(still_open.join(closed.select("window_start"), "window_start", "left_anti"))
+    counts = f"{table.rstrip('/')}-counts"
+
+    def close(s: SparkSession, load: str, until: Column) -> None:
+        done = read_table(s, table, HOURLY_SCHEMA).select("window_start")
+        ready = _added(read_table(s, counts, HOURLY_SCHEMA)).where(until)
+        append_load(s, ready.join(done, "window_start", "left_anti"), table, load, HOURLY_SCHEMA)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        load = f"{stream_id(s, checkpoint)}-batch-{batch_id:08d}"
+        reached = read_table(s, counts, HOURLY_SCHEMA).agg(F.unix_micros(F.max("window_start"))).first()[0]
+        append_load(s, _hourly(batch), counts, load, HOURLY_SCHEMA)
+        if reached is not None:
+            close(s, load, F.unix_micros("window_end") <= reached - delay_hours * 3_600_000_000)
+
+    query = _run(read_landing(spark, landing).where(F.col("updated_at").isNotNull()), handle, checkpoint)
+    close(spark, f"{stream_id(spark, checkpoint)}-end-{query.runId}", F.lit(True))
+    return read_table(spark, table, HOURLY_SCHEMA)
+
+
+def late_changes(spark: SparkSession, table: str) -> DataFrame:
+    """Changes per window that arrived after :func:`stream_hourly_changes` had written it."""
+    written = read_table(spark, table, HOURLY_SCHEMA).select("window_start", "window_end", *[(-F.col(c)).alias(c) for c in HOURLY_COUNTS])
+    return _added(read_table(spark, f"{table.rstrip('/')}-counts", HOURLY_SCHEMA).unionByName(written)).where("changes > 0")
+
+
+def _added(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "window_end").agg(*[F.sum(c).alias(c) for c in HOURLY_COUNTS])
 
 
 def _hourly(bills: DataFrame) -> DataFrame:
@@ -237,9 +242,3 @@ def _hourly(bills: DataFrame) -> DataFrame:
         )
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "changes", "eligible", "deletes")
     )
-
-
-def stream_lines_after(spark: SparkSession, table: str) -> DataFrame:
-    """Lines written so far by a streaming job's item table."""
-    return read_table(spark, table, LINE_SCHEMA)
-

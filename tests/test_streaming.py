@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from spendflow.functions.dates import bill_date
+from spendflow.operators.filters import eligible_condition
+from spendflow.operators.lines import bill_lines
+from spendflow.operators.outcome import daily_outcome
 from spendflow.plans import queries as Q
+from spendflow.schemas import BILL_SCHEMA, DAILY_SCHEMA, conform
 from spendflow.sources.tables import read_archive, read_bills
 from spendflow.streaming import jobs as streaming
 
@@ -50,3 +55,31 @@ def test_stream_hourly_windows_once(spark, data_dir, scratch):
     want = bills.where("updated_at IS NOT NULL").groupBy(F.window("updated_at", "1 hour")).count()
     assert got.count() == want.count() == got.select("window_start").distinct().count()
     assert got.agg(F.sum("changes")).first()[0] == bills.where("updated_at IS NOT NULL").count()
+
+
+def test_hourly_changes_keep_what_comes_late(spark, scratch):
+    hours = [[1, 1, 2], [9, 10], [11], [12, 2]]  # the last batch brings a change of a closed hour
+    for i, batch in enumerate(hours):
+        rows = spark.createDataFrame([(h,) for h in batch], "h int").selectExpr("timestamp_seconds(h * 3600 + 5) AS updated_at")
+        conform(rows, BILL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    got = streaming.stream_hourly_changes(spark, f"{scratch}/landing", f"{scratch}/hourly", f"{scratch}/ck")
+    late = streaming.late_changes(spark, f"{scratch}/hourly")
+
+    def counts(df):
+        return {r["h"]: r["changes"] for r in df.selectExpr("unix_seconds(window_start) DIV 3600 AS h", "changes").collect()}
+
+    assert counts(got) == {1: 2, 2: 1, 9: 1, 10: 1, 11: 1, 12: 1} and counts(late) == {2: 1}
+
+
+def test_late_bills_go_aside_and_others_into_daily_spend(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    bills = read_bills(spark, root)
+    landing = _land(bills, f"{scratch}/landing")
+    side = streaming.stream_late_bills(spark, landing, f"{scratch}/late", f"{scratch}/daily", f"{scratch}/ck")
+    dated = bills.where(eligible_condition() & F.col("updated_at").isNotNull()).withColumn("bill_date", bill_date("date")).where("bill_date IS NOT NULL")
+    late = F.datediff(F.to_date("updated_at"), "bill_date") > 30
+    columns = ["id", "store_id", "bill_date", "updated_at"]
+    assert side.count() and not dated.where(~late).isEmpty()
+    assert_same_rows(spark_rows(side, columns), spark_rows(dated.where(late), columns))
+    daily = streaming.read_versioned(spark, f"{scratch}/daily", DAILY_SCHEMA)
+    assert_same_rows(spark_rows(daily, DAILY), spark_rows(daily_outcome(bill_lines(dated.where(~late).drop("bill_date"))), DAILY))
