@@ -12,7 +12,7 @@ from spendflow.llm.decontamination import find_items
 from spendflow.llm.mixing import mix
 from spendflow.llm.quality_rules import judge
 from spendflow.llm.similarity_join import near_duplicates
-from spendflow.llm.surrogates import replace_personal_data
+from spendflow.llm.surrogates import replace_personal_data, session_key
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by surrogates."""
-    return replace_personal_data(docs, key="corpus")
+    return replace_personal_data(docs, session_key(spark))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

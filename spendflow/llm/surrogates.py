@@ -11,6 +11,8 @@ corpus: those that clash are drawn again, a little longer, until all differ.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,6 +213,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return docs.where(~has).unionByName(rows.select(*docs.columns))
 
 
-def documents_with_surrogates(spark: SparkSession, data_root: str, key: str = "corpus") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret key in the session's setting ``spark.spendflow.secret``, or a new random one.
+
+    Without the setting, each run has surrogates of its own, which nobody can work out again.
+    """
+    return spark.conf.get("spark.spendflow.secret", None) or secrets.token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, data_root: str) -> DataFrame:
     """All documents of the corpus with surrogates for personal data."""
-    return replace_personal_data(read(spark, data_root, "documents"), key)
+    return replace_personal_data(read(spark, data_root, "documents"), session_key(spark))
