@@ -49,13 +49,17 @@ def _block_positives(anchors: dict, rows: dict, k: int) -> dict:
     return _picked(scores, same, k, anchor_ids, ids)
 
 
-def _block_negatives(windows: dict, rows: dict, k: int, least: int, most: int) -> dict:
-    """The ``k`` best rows with another label whose score fits a positive, for each positive of a block."""
-    anchor_ids, (anchor_labels, positives), wanted = unpacked(windows)
+def _block_negatives(anchors: dict, rows: dict, k: int, least: int, most: int) -> dict:
+    """The ``k`` best rows with another label whose score fits a positive, for each positive of a block's anchors."""
+    anchor_ids, (anchor_labels, *positives), wanted = unpacked(anchors)
     ids, (labels,), cells = unpacked(rows)
     scores = products(wanted, cells)
-    other = (anchor_labels[:, None] != labels) & within(scores, positives[:, None], least, most)
-    return _picked(scores, other, k, anchor_ids, ids)
+    other = anchor_labels[:, None] != labels
+    found = []
+    for place, positive in enumerate(positives):
+        picked = _picked(scores, other & within(scores, positive[:, None], least, most), k, anchor_ids, ids)
+        found.append({"place": np.full(len(picked["score"]), place, dtype=np.int64), **picked})
+    return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
 
 
 def _picked(scores: np.ndarray, fits: np.ndarray, k: int, anchor_ids: np.ndarray, ids: np.ndarray) -> dict:
@@ -112,16 +116,19 @@ def hard_negatives(
     scored = "anchor_id long, vec_id long, score long"
 
     near = compare_blocks(
-        blocks(asked, BLOCK_ANCHORS, ("label",)), answers, lambda a, b: _block_positives(a, b, positives), scored
+        blocks(asked, BLOCK_ANCHORS, ("label",)), answers, lambda a, b: _block_positives(a, b, positives), positives, scored
     )
     order = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
     near = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives).drop("place")
     near = staged(near, "positives")
 
-    windows = staged(asked.join(near.select(F.col("anchor_id").alias("id"), "score"), "id"), "windows")
+    # An anchor with fewer positives repeats its first score, which finds the same negatives again.
+    scores = near.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list("score").alias("scores"))
+    score = [F.coalesce(F.get("scores", F.lit(i)), F.get("scores", F.lit(0))).alias(f"score_{i}") for i in range(positives)]
+    windows = staged(asked.join(scores, "id").select("id", "label", "vector", *score), "windows")
     other = compare_blocks(
-        blocks(windows, BLOCK_ANCHORS, ("label", "score")), answers,
-        lambda a, b: _block_negatives(a, b, negatives, least, most), scored,
+        blocks(windows, BLOCK_ANCHORS, ("label", *[f"score_{i}" for i in range(positives)])), answers,
+        lambda a, b: _block_negatives(a, b, negatives, least, most), negatives, f"place long, {scored}",
     )
     keys = [df.select("anchor_id", "score", F.lit(side).alias("negative"), "vec_id") for side, df in ((False, near), (True, other))]
     ordered = keys[0].union(keys[1]).repartition("anchor_id").sortWithinPartitions(

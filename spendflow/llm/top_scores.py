@@ -131,6 +131,7 @@ def best_matches(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
         blocks(asked, BLOCK_QUERIES),
         blocks(vectors.where("id is not null"), BLOCK_ROWS, encode=sliced),
         lambda question, answer: block_matches(question, answer, k),
+        k,
         "query_id long, vec_id long, score long",
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Components are kept as 32-bit numbers; sums of their products are exact while they fit 64 bits.
 LARGEST = 1 << 31
+# Parts into which the two sides of a comparison are dealt; every pair of parts is one task.
+QUESTION_PARTS, ANSWER_PARTS = 16, 64
 PACKED = "block int, ids binary, facts binary, width int, cells binary"
 
 
@@ -87,23 +89,50 @@ def blocks(
     return dealt.groupBy("block").applyInArrow(pack, PACKED), number
 
 
+def highest(found: list[dict[str, np.ndarray]], k: int) -> dict[str, np.ndarray]:
+    """The ``k`` highest scores for each value of the other columns, equal ones by the smaller ``vec_id``."""
+    columns = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+    keys = [name for name in columns if name not in ("vec_id", "score")]
+    order = np.lexsort((columns["vec_id"], -columns["score"], *[columns[name] for name in keys]))
+    columns = {name: values[order] for name, values in columns.items()}
+    places = np.arange(len(order))
+    starts = np.ones(len(order), dtype=bool)
+    starts[1:] = np.any([columns[name][1:] != columns[name][:-1] for name in keys], axis=0)
+    places -= np.maximum.accumulate(np.where(starts, places, 0))
+    return {name: values[places < k] for name, values in columns.items()}
+
+
 def compare_blocks(
-    questions: tuple[DataFrame, int], answers: tuple[DataFrame, int], compare: Callable[[dict, dict], dict], schema: str
+    questions: tuple[DataFrame, int],
+    answers: tuple[DataFrame, int],
+    compare: Callable[[dict, dict], dict],
+    k: int,
+    schema: str,
 ) -> DataFrame:
-    """Rows that ``compare(question block, answer block)`` returns, as columns by name, for all pairs of blocks.
+    """The best rows that ``compare(question block, answer block)`` returns over all pairs of blocks.
 
-    The pairs are dealt evenly over the tasks, so the work spreads whatever the
-    vectors hold, and a task reads a few blocks at a time.
+    ``schema`` names what ``compare`` returns: ``vec_id``, ``score`` and the columns that tell
+    searches apart. A task keeps the ``k`` highest scores of each search, so every search has
+    at most ``k`` rows from each of up to ``ANSWER_PARTS`` tasks. Each side is
+    shuffled once and its parts are read by the tasks that need them: neither the number of
+    tasks nor the rows on disk grow with the number of pairs.
     """
-    packed = F.struct("ids", "facts", "width", "cells")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(answers[1] - 1))).alias("block")
-    pairs = questions[0].select(every_block, packed.alias("question")).join(
-        answers[0].select("block", packed.alias("answer")), "block"
-    )
+    packed = F.struct("block", "ids", "facts", "width", "cells")
+    asked = questions[0].select(packed.alias("question")).repartition(min(questions[1], QUESTION_PARTS))
+    given = answers[0].select(packed.alias("answer")).repartition(min(answers[1], ANSWER_PARTS))
+    pairs = asked.hint("shuffle_replicate_nl").crossJoin(given)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        question, best = None, None
         for batch in batches:
-            for question, answer in zip(batch.column("question"), batch.column("answer")):
-                yield pa.RecordBatch.from_pydict(compare(question.as_py(), answer.as_py()))
-
-    return pairs.repartition(questions[1] * answers[1]).mapInArrow(run, schema)
+            for asked_block, answer in zip(batch.column("question"), batch.column("answer")):
+                if question is None or asked_block["block"].as_py() != question["block"]:
+                    if best is not None:
+                        yield pa.RecordBatch.from_pydict(best)
+                    question, best = asked_block.as_py(), None
+                found = compare(question, answer.as_py())
+                best = highest([found] if best is None else [best, found], k)
+        if best is not None:
+            yield pa.RecordBatch.from_pydict(best)
+
+    return pairs.mapInArrow(run, schema)

@@ -8,9 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from spendflow.llm import vectors
 from spendflow.llm.centroids import clustered
 from spendflow.llm.hard_negatives import hard_negatives
-from spendflow.llm.top_scores import best_matches
+from spendflow.llm.top_scores import best_matches, block_matches, sliced
 from spendflow.llm.vectors import whole_vectors
 
 SCHEMA = "id long, label int, vector array<int>, block string, score double"
@@ -50,6 +51,24 @@ def test_best_matches_equal_a_full_sort(spark, rows, k):
     assert got == sorted(expected)
 
 
+def test_many_blocks_are_compared_in_few_tasks(spark, rows, monkeypatch):
+    monkeypatch.setattr(vectors, "QUESTION_PARTS", 2)
+    monkeypatch.setattr(vectors, "ANSWER_PARTS", 3)
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = vectors.compare_blocks(
+        vectors.blocks(df.where("id % 10 = 0"), 4), vectors.blocks(df, 10, encode=sliced),
+        lambda a, b: block_matches(a, b, 4), 4, "query_id long, vec_id long, score long",
+    )
+    assert found.rdd.getNumPartitions() == 6
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    assert all(len(matches) <= 4 * 3 for matches in got.values())  # each task hands on the best four only
+    assert {q: sorted(m)[:4] for q, m in got.items()} == {
+        q[0]: [(-score, -place) for score, place, _ in ranked(q, rows)[:4]] for q in rows[::10]
+    }
+
+
 def test_best_matches_of_odd_rows(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     assert best_matches(df.limit(0), df).count() == best_matches(df, df.limit(0)).count() == 0
