@@ -64,14 +64,18 @@ def _batch_load(table: str, schema: StructType, checkpoint: str):
     return handle
 
 
-def stream_bill_items(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def stream_bill_items(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Bill lines produced continuously as bills land; the same rows as the batch job."""
-    lines = bill_lines(read_landing(spark, landing))
+    lines = bill_lines(read_landing(spark, landing, files_per_batch=files_per_batch))
     _run(lines.select(*[f.name for f in LINE_SCHEMA.fields]), _batch_load(table, LINE_SCHEMA, checkpoint), checkpoint)
     return read_table(spark, table, LINE_SCHEMA)
 
 
-def stream_raw_archive(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def stream_raw_archive(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Every eligible bill change archived raw with the time its batch was processed."""
     from spendflow.schemas import RAW_SCHEMA
 
@@ -79,7 +83,7 @@ def stream_raw_archive(spark: SparkSession, landing: str, table: str, checkpoint
         stamped = batch.withColumn("extract_timestamp", F.lit(run_time()).cast("timestamp"))
         append_load(batch.sparkSession, stamped.select(*RAW_COLUMNS), table, f"{stream_id(batch.sparkSession, checkpoint)}-batch-{batch_id:08d}", RAW_SCHEMA)
 
-    picked = read_landing(spark, landing).where(eligible_condition() & F.col("updated_at").isNotNull())
+    picked = read_landing(spark, landing, files_per_batch=files_per_batch).where(eligible_condition() & F.col("updated_at").isNotNull())
     _run(picked, handle, checkpoint)
     return read_table(spark, table, RAW_SCHEMA)
 
@@ -111,7 +115,9 @@ def _publish_version(spark: SparkSession, df: DataFrame, table: str, batch: str,
     fs.rename(spark, staging, f"{table.rstrip('/')}/{name}")
 
 
-def stream_daily_outcome(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def stream_daily_outcome(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Daily spend per store-day kept up to date: one row per store-day, replaced when it changes.
 
     The sums live in Spark's state store; each batch receives the new totals of
@@ -119,7 +125,7 @@ def stream_daily_outcome(spark: SparkSession, landing: str, table: str, checkpoi
     which those rows replace their previous values.
     """
     daily_columns = [c for c in DAILY_COLUMNS if c != "process_timestamp"]
-    sums = row_total(pivot_spend(spend_lines(bill_lines(read_landing(spark, landing)))))
+    sums = row_total(pivot_spend(spend_lines(bill_lines(read_landing(spark, landing, files_per_batch=files_per_batch)))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -138,7 +144,9 @@ def _daily_schema() -> StructType:
     return DAILY_SCHEMA
 
 
-def stream_item_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def stream_item_upsert(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Apply archived bill versions as they stream in; each bill keeps only its newest version's lines.
 
     The newest version per bill is a streaming ``max`` kept in the state store,
@@ -147,7 +155,7 @@ def stream_item_upsert(spark: SparkSession, landing: str, table: str, checkpoint
     bills whose newest version it saw in one atomic new table version.
     """
     rest = [c for c in ARCHIVE_COLUMNS if c not in ("id", "updated_at", "extract_timestamp")]
-    archive = read_landing(spark, landing, ARCHIVE_SCHEMA)
+    archive = read_landing(spark, landing, ARCHIVE_SCHEMA, files_per_batch)
     newest = archive.groupBy("id").agg(F.max(F.struct("updated_at", "extract_timestamp", *rest)).alias("_v"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -162,7 +170,9 @@ def stream_item_upsert(spark: SparkSession, landing: str, table: str, checkpoint
     return read_versioned(spark, table, LINE_SCHEMA)
 
 
-def stream_late_bills(spark: SparkSession, landing: str, side_table: str, daily_table: str, checkpoint: str) -> DataFrame:
+def stream_late_bills(
+    spark: SparkSession, landing: str, side_table: str, daily_table: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Split streamed eligible bills by lateness against their own arrival day.
 
     A bill is late when its receipt day is more than 30 days before the UTC
@@ -170,7 +180,7 @@ def stream_late_bills(spark: SparkSession, landing: str, side_table: str, daily_
     on-time bills add to the daily spend, a versioned table with one row per
     store-day. Bills whose receipt day cannot be parsed go to neither.
     """
-    bills = read_landing(spark, landing).where(eligible_condition() & F.col("updated_at").isNotNull())
+    bills = read_landing(spark, landing, files_per_batch=files_per_batch).where(eligible_condition() & F.col("updated_at").isNotNull())
     dated = bills.withColumn("bill_date", bill_date("date"))
     late = F.col("bill_date") < F.date_sub(F.to_date("updated_at"), LATE_AFTER_DAYS)
     side_schema = StructType([BILL_SCHEMA["id"], BILL_SCHEMA["store_id"], StructField("bill_date", DateType()), BILL_SCHEMA["updated_at"]])
@@ -194,7 +204,9 @@ HOURLY_COUNTS = ["changes", "eligible", "deletes"]
 HOURLY_SCHEMA = StructType([StructField(c, TimestampType()) for c in ("window_start", "window_end")] + [StructField(c, LongType()) for c in HOURLY_COUNTS])
 
 
-def stream_hourly_changes(spark: SparkSession, landing: str, table: str, checkpoint: str, delay_hours: int = 1) -> DataFrame:
+def stream_hourly_changes(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, delay_hours: int = 1, files_per_batch: int = 1
+) -> DataFrame:
     """Bill changes per UTC hour of ``updated_at``, each window written once after it closes.
 
     Every batch keeps its counts per hour in a table beside ``table``. A window
@@ -217,7 +229,9 @@ def stream_hourly_changes(spark: SparkSession, landing: str, table: str, checkpo
         if reached is not None:
             close(s, load, F.unix_micros("window_end") <= reached - delay_hours * 3_600_000_000)
 
-    query = _run(read_landing(spark, landing).where(F.col("updated_at").isNotNull()), handle, checkpoint)
+    query = _run(
+        read_landing(spark, landing, files_per_batch=files_per_batch).where(F.col("updated_at").isNotNull()), handle, checkpoint
+    )
     close(spark, f"{stream_id(spark, checkpoint)}-end-{query.runId}", F.lit(True))
     return read_table(spark, table, HOURLY_SCHEMA)
 
