@@ -11,6 +11,8 @@ from spendflow.operators.lines import bill_lines
 from spendflow.operators.outcome import daily_outcome
 from spendflow.plans import queries as Q
 from spendflow.schemas import BILL_SCHEMA, DAILY_SCHEMA, conform
+from spendflow.sources import fs
+from spendflow.sources.lake import loaded_ids
 from spendflow.sources.tables import read_archive, read_bills
 from spendflow.streaming import jobs as streaming
 
@@ -83,3 +85,19 @@ def test_late_bills_go_aside_and_others_into_daily_spend(spark, data_dir, scratc
     assert_same_rows(spark_rows(side, columns), spark_rows(dated.where(late), columns))
     daily = streaming.read_versioned(spark, f"{scratch}/daily", DAILY_SCHEMA)
     assert_same_rows(spark_rows(daily, DAILY), spark_rows(daily_outcome(bill_lines(dated.where(~late).drop("bill_date"))), DAILY))
+
+
+def _made_up_bills(spark, scratch):
+    """Four landed files of made-up bills, each with one item; every fifth receipt is months old."""
+    rows = spark.range(40).selectExpr(
+        "id", "id % 3 AS store_id", "'a.jpg' AS bill_path", "1L AS is_analyzed", "'Shop' AS issuer",
+        "IF(id % 5 = 0, '05-01-2022', '30-05-2022') AS date", "TIMESTAMP'2022-06-01 10:00:00' AS updated_at",
+        """'[{"name": "rice", "price": 2, "total": 2, "type": "x"}]' AS items""",
+    )
+    return _land(conform(rows, BILL_SCHEMA), f"{scratch}/landing", 4)
+
+
+def test_lines_of_several_files_in_a_batch(spark, scratch):
+    lines = streaming.stream_bill_items(spark, _made_up_bills(spark, scratch), f"{scratch}/items", f"{scratch}/ck", files_per_batch=2)
+    assert sorted(r.bill_id for r in lines.collect()) == list(range(40))
+    assert len(loaded_ids(spark, f"{scratch}/items")) == 2
