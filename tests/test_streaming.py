@@ -101,3 +101,9 @@ def test_lines_of_several_files_in_a_batch(spark, scratch):
     lines = streaming.stream_bill_items(spark, _made_up_bills(spark, scratch), f"{scratch}/items", f"{scratch}/ck", files_per_batch=2)
     assert sorted(r.bill_id for r in lines.collect()) == list(range(40))
     assert len(loaded_ids(spark, f"{scratch}/items")) == 2
+
+
+def test_daily_spend_of_several_files_in_a_batch(spark, scratch):
+    daily = streaming.stream_daily_outcome(spark, _made_up_bills(spark, scratch), f"{scratch}/daily", f"{scratch}/ck", files_per_batch=2)
+    assert daily.count() == 6 and daily.agg(F.sum("total")).first()[0] == 80
+    assert len([n for n in fs.list_names(spark, f"{scratch}/daily") if n.startswith("version-")]) == 2
