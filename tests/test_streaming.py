@@ -107,3 +107,10 @@ def test_daily_spend_of_several_files_in_a_batch(spark, scratch):
     daily = streaming.stream_daily_outcome(spark, _made_up_bills(spark, scratch), f"{scratch}/daily", f"{scratch}/ck", files_per_batch=2)
     assert daily.count() == 6 and daily.agg(F.sum("total")).first()[0] == 80
     assert len([n for n in fs.list_names(spark, f"{scratch}/daily") if n.startswith("version-")]) == 2
+
+
+def test_late_bills_of_several_files_in_a_batch(spark, scratch):
+    landing = _made_up_bills(spark, scratch)
+    late = streaming.stream_late_bills(spark, landing, f"{scratch}/late", f"{scratch}/daily", f"{scratch}/ck", files_per_batch=2)
+    assert sorted(r.id for r in late.collect()) == list(range(0, 40, 5))
+    assert len(loaded_ids(spark, f"{scratch}/late")) == 2
