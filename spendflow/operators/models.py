@@ -6,11 +6,12 @@ distributed jobs over the whole line and daily tables.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    IDF,
+    ElementwiseProduct,
     HashingTF,
     IndexToString,
     NGram,
@@ -19,6 +20,8 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark.ml.linalg import DenseVector, Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,23 +36,44 @@ def _item_text(df: DataFrame) -> DataFrame:
     return df.withColumn("_text", text)
 
 
-def category_pipeline() -> Pipeline:
-    """Character 1-3-gram counts of name and unit, TF-IDF weighted, into multinomial naive Bayes."""
+def item_grams() -> PipelineModel:
+    """Counts of the character 1-3-grams of name and unit, hashed into a vector for each line."""
     chars = RegexTokenizer(inputCol="_text", outputCol="_chars", pattern="", minTokenLength=1, toLowercase=False)
     bigrams = NGram(n=2, inputCol="_chars", outputCol="_bi")
     trigrams = NGram(n=3, inputCol="_chars", outputCol="_tri")
     grams = SQLTransformer(statement="SELECT *, concat(_chars, _bi, _tri) AS _grams FROM __THIS__")
     tf = HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=FEATURE_BUCKETS)
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
-    label = StringIndexer(inputCol="type", outputCol="_label", stringOrderType="alphabetAsc")
-    bayes = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction", smoothing=0.5)
-    return Pipeline(stages=[chars, bigrams, trigrams, grams, tf, idf, label, bayes])
+    return PipelineModel([chars, bigrams, trigrams, grams, tf])
 
 
-def train_category_model(labelled: DataFrame):
-    """Fit the category model on lines whose label maps to a category."""
+def train_category_model(labelled: DataFrame) -> PipelineModel:
+    """Fit TF-IDF weights and multinomial naive Bayes on lines whose label maps to a category.
+
+    Building the grams is most of the work, so the lines are read once: both the weights and
+    the model follow from each category's mean counts and from how many of its lines hold a gram.
+    """
     train = _item_text(labelled.where(F.col("type").isin(LABELLED_CATEGORIES)))
-    return category_pipeline().fit(train)
+    grams = item_grams()
+    found = Summarizer.metrics("mean", "numNonZeros").summary(F.col("_tf"))
+    per_type = grams.transform(train).groupBy("type").agg(found.alias("_found"), F.count("*").cast("double").alias("_lines"))
+    per_type = per_type.select("type", "_lines", F.col("_found.mean").alias("_tf"), F.col("_found.numNonZeros").alias("_holding")).persist()
+    try:
+        idf = ElementwiseProduct(scalingVec=_gram_weights(per_type), inputCol="_tf", outputCol="_features")
+        label = StringIndexer(inputCol="type", outputCol="_label", stringOrderType="alphabetAsc")
+        bayes = NaiveBayes(
+            featuresCol="_features", labelCol="_label", predictionCol="_prediction", weightCol="_lines", smoothing=0.5
+        )
+        fitted = Pipeline(stages=[idf, label, bayes]).fit(per_type)
+    finally:
+        per_type.unpersist()
+    return PipelineModel([*grams.stages, *fitted.stages])
+
+
+def _gram_weights(per_type: DataFrame) -> DenseVector:
+    """Inverse document frequency of every gram; 0 for grams that fewer than two lines hold."""
+    total = per_type.agg(F.sum("_lines").alias("lines"), Summarizer.sum(F.col("_holding")).alias("holding")).first()
+    holding = np.rint(total.holding.toArray())
+    return Vectors.dense(np.where(holding >= 2, np.log((total.lines + 1) / (holding + 1)), 0.0))
 
 
 def predict_categories(model, lines: DataFrame) -> DataFrame:

@@ -78,3 +78,32 @@ def test_forecast_uses_the_weeks_a_store_has(spark):
     fall = 0.5 ** (1 / 8)
     want = sum((20 if k < 10 else 100) * fall**k for k in range(20)) / sum(fall**k for k in range(20))
     assert all(math.isclose(x, want) for x in got[2])
+
+
+def test_category_model_reads_the_lines_once(spark):
+    """The model equals Spark's own TF-IDF and naive Bayes, which read the lines several times."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IDF, StringIndexer
+    from pyspark.ml.classification import NaiveBayes
+    from spendflow.operators import models
+
+    goods = [("rice", "kg", "inventory"), ("brown rice", None, "inventory"), ("rent", "month", "rent"),
+             ("shop rent", "", "rent"), (None, "kg", "inventory"), ("ice", "bag", "material"), ("other", "", "none")]
+    rows = spark.createDataFrame(goods, "name string, unit string, type string").coalesce(1)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        read.add(1)
+        return name
+
+    model = models.train_category_model(rows.withColumn("name", F.udf(counted)("name")))
+    assert read.value == 6
+    counts = models.item_grams().transform(models._item_text(rows.where("type != 'none'")))
+    plain = Pipeline(stages=[
+        IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
+        StringIndexer(inputCol="type", outputCol="_label", stringOrderType="alphabetAsc"),
+        NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=0.5),
+    ]).fit(counts).stages[-1]
+    got = model.stages[-1]
+    assert abs(got.theta.toArray() - plain.theta.toArray()).max() < 1e-9
+    assert abs(got.pi.toArray() - plain.pi.toArray()).max() < 1e-9
