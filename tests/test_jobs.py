@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from datetime import datetime, timezone
 
@@ -85,6 +86,24 @@ def test_monthly_backfill_loads_every_line_once(spark, scratch, driver_zone):
     assert jobs.monthly_backfill(spark, bills_frame(spark, [*moved, late]), wh, scratch).count() == 20
 
 
+def test_backfill_stages_months_side_by_side(spark, scratch, monkeypatch):
+    wh = jobs.Warehouse(f"{scratch}/items", f"{scratch}/daily")
+    moved = [r[:15] + (datetime(2021, 9 + (r[0] % 3), 1 + r[0], tzinfo=timezone.utc),) + r[16:] for r in ROWS]
+    extract, together, marks = jobs.extract_to_raw, threading.Barrier(3), {}
+
+    def waits_for_the_others(spark, source, mark, raw_root, run_id, at):
+        marks[run_id[:12]] = mark
+        together.wait(timeout=60)
+        return extract(spark, source, mark, raw_root, run_id, at)
+
+    monkeypatch.setattr(jobs, "extract_to_raw", waits_for_the_others)
+    items = jobs.monthly_backfill(spark, bills_frame(spark, moved), wh, scratch)
+    assert items.count() == 18
+    newest = {r.m: r.at for r in items.groupBy(F.date_format("updated_at", "yyyyMM").alias("m")).agg(F.unix_seconds(F.max("updated_at")).alias("at")).collect()}
+    assert marks["month-202109"] is None
+    assert [marks[f"month-{m}"].timestamp() for m in ("202110", "202111")] == [newest["202109"], newest["202110"]]
+
+
 def test_stopped_backfill_completes_both_tables(spark, scratch, monkeypatch):
     wh = jobs.Warehouse(f"{scratch}/items", f"{scratch}/daily")
     moved = [r[:15] + (datetime(2021, 9 + (r[0] % 3), 1 + r[0], tzinfo=timezone.utc),) + r[16:] for r in ROWS]
