@@ -36,6 +36,24 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType = BILL_SCH
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _evaluated_once(handler):
+    """A batch handler whose batch of running totals is worked out whole and once, however often it is read.
+
+    Without this, each use of the batch would read and write the state store again, and a
+    replayed batch that is not read would leave the store without that batch's state.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.count()
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     """Process everything available now, then stop; a restart resumes from ``checkpoint``."""
     query = (
@@ -131,10 +149,12 @@ def stream_daily_outcome(
         s = batch.sparkSession
         changed = batch.select(*daily_columns).withColumn("process_timestamp", F.lit(run_time()).cast("timestamp"))
         current = read_versioned(s, table, _daily_schema())
-        kept = current.join(changed.select("store_id", "date"), ["store_id", "date"], "left_anti")
-        _publish_version(s, kept.unionByName(changed), table, f"{stream_id(s, checkpoint)}-{batch_id}", _daily_schema())
+        both = current.withColumn("_new", F.lit(False)).unionByName(changed.withColumn("_new", F.lit(True)))
+        values = [F.max_by(c, "_new").alias(c) for c in DAILY_COLUMNS if c not in ("store_id", "date")]
+        newest = both.groupBy("store_id", "date").agg(*values)
+        _publish_version(s, newest, table, f"{stream_id(s, checkpoint)}-{batch_id}", _daily_schema())
 
-    _run(sums, handle, checkpoint, output_mode="update")
+    _run(sums, _evaluated_once(handle), checkpoint, output_mode="update")
     return read_versioned(spark, table, _daily_schema())
 
 

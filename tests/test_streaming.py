@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
@@ -109,6 +110,22 @@ def test_daily_spend_of_several_files_in_a_batch(spark, scratch):
     assert len([n for n in fs.list_names(spark, f"{scratch}/daily") if n.startswith("version-")]) == 2
 
 
+def test_daily_spend_resumes_after_a_stop_right_after_publishing(spark, scratch, monkeypatch):
+    landing, publish = _made_up_bills(spark, scratch), streaming._publish_version
+
+    def stops_after(*args):
+        publish(*args)
+        raise InterruptedError
+
+    monkeypatch.setattr(streaming, "_publish_version", stops_after)
+    with pytest.raises(Exception, match="InterruptedError"):
+        streaming.stream_daily_outcome(spark, landing, f"{scratch}/daily", f"{scratch}/ck", files_per_batch=2)
+    monkeypatch.undo()
+    daily = streaming.stream_daily_outcome(spark, landing, f"{scratch}/daily", f"{scratch}/ck", files_per_batch=2)
+    assert daily.count() == 6 and daily.agg(F.sum("total")).first()[0] == 80
+    assert len([n for n in fs.list_names(spark, f"{scratch}/daily") if n.startswith("version-")]) == 2
+
+
 def test_late_bills_of_several_files_in_a_batch(spark, scratch):
     landing = _made_up_bills(spark, scratch)
     late = streaming.stream_late_bills(spark, landing, f"{scratch}/late", f"{scratch}/daily", f"{scratch}/ck", files_per_batch=2)
